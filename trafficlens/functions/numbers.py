@@ -83,3 +83,33 @@ def format_bytes(n: Column) -> Column:
 def format_count(x: Column) -> Column:
     """A number with no decimals and a space between thousands; NULL prints `None`."""
     return F.coalesce(F.replace(F.format_number(x, 0), F.lit(","), F.lit(" ")), F.lit("None"))
+
+
+def python_float_text(x: Column) -> Column:
+    """A double as Python prints it: shortest digits, positional from 1e-4 to below 1e16.
+
+    The JVM switches to exponent form outside [1e-3, 1e7) (`1.23456789E7`);
+    this rewrites that form to `12345678.9`, and large or tiny values to
+    Python's exponent form (`1.5e+16`, `2e-05`).
+    """
+    s = x.cast("string")
+    has_exp = s.contains("E")
+    mantissa = F.substring_index(s, "E", 1)
+    exp = F.substring_index(s, "E", -1).cast("int")
+    negative = mantissa.startswith("-")
+    unsigned = F.regexp_replace(mantissa, "^-", "")
+    raw_digits = F.regexp_replace(unsigned, r"\.", "")
+    digits = F.regexp_replace(raw_digits, "(?<=.)0+$", "")
+    n = F.length(digits)
+    point = exp + F.lit(1)
+    positional = (
+        F.when(exp < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - F.lit(1)), digits))
+        .when(n <= point, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
+        .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + F.lit(1))))
+    )
+    sci_mantissa = F.when(n > 1, F.concat(F.substring(digits, 1, 1), F.lit("."), F.substr(digits, F.lit(2)))).otherwise(digits)
+    sci_exp = F.concat(F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(exp).cast("string"), 2, "0"))
+    scientific = F.concat(sci_mantissa, F.lit("e"), sci_exp)
+    body = F.when((exp >= -4) & (exp < 16), positional).otherwise(scientific)
+    rewritten = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), body)
+    return F.when(x.isNull(), F.lit(None).cast("string")).when(has_exp, rewritten).otherwise(s)
