@@ -26,6 +26,7 @@ from trafficlens.catalog import (
 from trafficlens.functions import jsontext as J
 from trafficlens.functions.numbers import format_count, format_decimal, python_float_text
 from trafficlens.operators import responses as R
+from trafficlens.operators.normalize import LOGS_CTE_SQL
 from trafficlens.operators.ranking import top_k
 
 RULE_LINE = "-" * 80
@@ -110,9 +111,12 @@ def insights_markdown(doc: Column) -> Column:
             _text_or(i, "description", "Brak opisu"),
         )
 
+    def in_category(cat: str):
+        return lambda i: F.coalesce(J.text_field(i, "category") == cat, F.lit(False))
+
     blocks = []
     for cat in INSIGHT_SECTION_ORDER:
-        chosen = F.filter(items, lambda i, c=cat: F.coalesce(J.text_field(i, "category") == c, F.lit(False)))
+        chosen = F.filter(items, in_category(cat))
         blocks.append(
             F.when(F.size(chosen) > 0, F.concat(F.lit(f"### {_SECTION_TITLES[cat]}\n\n"), F.array_join(F.transform(chosen, line), "\n\n")))
         )
@@ -271,3 +275,21 @@ def render_section(answers: DataFrame, section: str, id_col: str = "response_id"
     }
     acc = R.accepted_answers(answers, id_col=id_col)
     return acc.select(F.col(id_col), renderers[section](F.col("doc")).alias("markdown"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests.
+
+RENDER_TABLE_SQL = LOGS_CTE_SQL + """
+, per AS (
+  SELECT srcname, app, COUNT(*) AS sessions, CAST(SUM(duration_ms) // 1000 AS BIGINT) AS duration_s,
+         row_number() OVER (PARTITION BY srcname ORDER BY COUNT(*) DESC, app ASC NULLS LAST) AS rn
+  FROM logs WHERE srcname IS NOT NULL GROUP BY srcname, app
+)
+SELECT srcname,
+       'Znaleziono ' || COUNT(*) || ' wyników:' || chr(10) || chr(10) || 'app | sessions | duration_s' || chr(10)
+       || repeat('-', 80) || chr(10)
+       || string_agg(COALESCE(app, 'None') || ' | ' || sessions || ' | ' || COALESCE(CAST(duration_s AS VARCHAR), 'None'),
+                     chr(10) ORDER BY rn) AS text
+FROM per WHERE rn <= 5 GROUP BY srcname
+"""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from trafficlens.catalog import ELEVATED_RISK, SOCIAL_APPS, SOCIAL_CATEGORIES
 from trafficlens.functions.numbers import duration_hours, ms_to_seconds
 from trafficlens.operators.filters import filter_social_media, in_working_hours, is_non_business
-from trafficlens.operators.normalize import LOGS_CTE_SQL
+from trafficlens.operators.normalize import LOGS_CTE_SQL, NORMALIZE_LOGS_SQL
 from trafficlens.operators.ranking import top_k
 
 
@@ -510,3 +510,5 @@ WHERE log_date > (SELECT MAX(log_date) FROM logs) - INTERVAL 7 DAY AND log_date
 DURATION_HOURS_SQL = f"""
 SELECT DISTINCT duration * 1000 AS duration_ms, {_HOURS.format(ms='(duration * 1000)')} AS hours FROM traffic_logs
 """
+
+TOP_APPS_ALL_SOURCES_SQL = f"WITH logs AS ({NORMALIZE_LOGS_SQL})\n" + TOP_APPS_SQL[len(LOGS_CTE_SQL):]

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens import tables
+from trafficlens.functions import numbers
 from trafficlens.operators import filters, normalize, usage
-from trafficlens.schema import LOADER_COLUMNS
 
 
 def normalized_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +130,6 @@ def approx_duration_quantiles_by_app(spark: SparkSession, data_dir: str) -> Data
 
 def duration_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct session duration (ms) with its hours, rounded to two places."""
-    from trafficlens.functions import numbers
-
     ms = tables.traffic_logs(spark, data_dir).select((F.col("duration") * F.lit(1000)).alias("duration_ms")).distinct()
     return ms.select("duration_ms", numbers.duration_hours(F.col("duration_ms")).alias("hours"))
 
@@ -142,9 +140,35 @@ def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad
 
 
-def diagnose_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def diagnose_log_table(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
+    """Health check of the traffic table.
+
+    Prints the stored column list, three sample rows and the five apps with the
+    longest total duration (each a bounded result), and returns the one-row
+    summary of size, time range, distinct users and apps and emptiness.
+    """
     raw = tables.traffic_logs(spark, data_dir)
-    return usage.diagnose_log_table(normalize.normalize_traffic(raw), stored_columns=len(raw.columns))
+    logs = normalize.normalize_traffic(raw)
+    if show:
+        print("columns: " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in raw.schema.fields))
+        raw.show(3, truncate=40)
+        usage.apps_by_duration(logs, n=5).show(truncate=False)
+    return usage.diagnose_log_table(logs, stored_columns=len(raw.columns))
+
+
+def duration_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct session-export duration (ms) as Polish readable text."""
+    d = tables.session_logs(spark, data_dir).select("duration").distinct()
+    return d.select("duration", numbers.format_duration(F.col("duration")).alias("text"))
+
+
+def byte_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct received-bytes value in binary units."""
+    d = tables.traffic_logs(spark, data_dir).select("rcvdbyte").distinct()
+    return d.select("rcvdbyte", numbers.format_bytes(F.col("rcvdbyte")).alias("text"))
 
 
-STORED_COLUMN_COUNT = len(LOADER_COLUMNS)
+def count_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct sent-bytes value as a grouped whole number."""
+    d = tables.traffic_logs(spark, data_dir).select("sentbyte").distinct()
+    return d.select("sentbyte", numbers.format_count(F.col("sentbyte")).alias("text"))
