@@ -9,6 +9,8 @@ keep their pushed filters and pruned columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,7 +49,9 @@ def _col_or_null(df: DataFrame, name: str, kind: str) -> Column:
     return F.lit(None).cast(kind)
 
 
-def _canonical(df: DataFrame, ts_text: Column, category: str, sent: str, received: str, unit: str, source: str) -> DataFrame:
+def _canonical(
+    df: DataFrame, ts_text: Column, category: str, sent: str, received: str, unit: str, source: str, keep: Sequence[str] = ()
+) -> DataFrame:
     ts = parse_log_timestamp(ts_text)
     renamed = {
         "ts": ts,
@@ -62,14 +66,19 @@ def _canonical(df: DataFrame, ts_text: Column, category: str, sent: str, receive
     for name, kind in CANONICAL_COLUMNS:
         expr = renamed[name] if name in renamed else _col_or_null(df, name, kind)
         out.append(expr.alias(name))
-    return df.select(*out)
+    return df.select(*out, *keep)
 
 
-def normalize_traffic(df: DataFrame, duration_unit: str = "s", source: str = TRAFFIC_SOURCE) -> DataFrame:
-    """Canonical rows from the loader layout; `ts` is `date || ' ' || time`."""
+def normalize_traffic(
+    df: DataFrame, duration_unit: str = "s", source: str = TRAFFIC_SOURCE, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Canonical rows from the loader layout; `ts` is `date || ' ' || time`.
+
+    Columns named in `keep` (such as the source file) follow the canonical ones.
+    """
     df = empty_to_null(df)
     ts_text = F.concat(F.col("date"), F.lit(" "), F.col("time"))
-    return _canonical(df, ts_text, "appcat", "sentbyte", "rcvdbyte", duration_unit, source)
+    return _canonical(df, ts_text, "appcat", "sentbyte", "rcvdbyte", duration_unit, source, keep)
 
 
 def normalize_sessions(df: DataFrame, duration_unit: str = "ms", source: str = SESSION_SOURCE) -> DataFrame:
