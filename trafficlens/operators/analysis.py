@@ -49,9 +49,14 @@ def detect_trends(
     volatile_cv: float = 0.5,
     trend_r: float = 0.4,
     strong_r: float = 0.7,
+    daily: DataFrame | None = None,
 ) -> DataFrame:
     """Classify each key's daily series as increasing, decreasing, stable or volatile.
 
+    `daily` may give the sparse daily series (scope?, key, log_date, value)
+    directly, for instance re-aggregated from the daily usage table, so the
+    logs need not be scanned again; `logs` is then unused.
+
     With D days and h = floor(D/2), `magnitude` is the % change from the first h
     days to the last h. `cv` is the population deviation over the mean, `r` the
     correlation of the value with the day index.
@@ -61,7 +66,7 @@ def detect_trends(
     are taken around the key's mean (two-pass), which keeps them exact enough
     for the thresholds.
     """
-    daily = daily_series(logs, key, metric, scope)
+    daily = daily if daily is not None else daily_series(logs, key, metric, scope)
     lo, hi = _day_bounds(daily)
     n_days = (F.datediff(hi, lo) + F.lit(1)).cast("double")
     half = F.floor(n_days / 2)
@@ -137,6 +142,7 @@ def detect_anomalies(
     metric: str = "duration_ms",
     window_days: int = 7,
     z_threshold: float = 3.0,
+    daily: DataFrame | None = None,
 ) -> DataFrame:
     """Days whose value is far from the key's previous `window_days` days.
 
@@ -145,7 +151,8 @@ def detect_anomalies(
     without rows is a 0 and can itself be flagged. The rolling window runs over
     one key's days, a partition bounded by the number of days.
     """
-    dense = dense_daily_series(daily_series(logs, key, metric), key)
+    sparse = daily if daily is not None else daily_series(logs, key, metric)
+    dense = dense_daily_series(sparse, key)
     w = Window.partitionBy(key).orderBy("log_date").rowsBetween(-window_days, -1)
     scored = dense.select(
         F.col(key).alias("key"),

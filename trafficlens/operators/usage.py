@@ -322,6 +322,25 @@ def daily_usage(logs: DataFrame) -> DataFrame:
     )
 
 
+def write_daily_usage(daily: DataFrame, path: str, files_hint: int | None = None) -> None:
+    """Write the daily usage table partitioned by `log_date`.
+
+    A range repartition on (day, user) gives each task a contiguous slice of
+    days, so it writes into one or two day folders: the file count stays near
+    the task count plus the day count, and a busy day is still split across
+    tasks by user.
+    """
+    parts = files_hint or daily.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    ranged = daily.repartitionByRange(int(parts), "log_date", "srcname")
+    ranged.write.mode("overwrite").partitionBy("log_date").parquet(path)
+
+
+def daily_series_from_rollup(rollup: DataFrame, key: str = "app", scope: str | None = None) -> DataFrame:
+    """The sparse daily series (scope?, key, log_date, value) re-aggregated from the daily usage table."""
+    group = ([scope] if scope else []) + [key, "log_date"]
+    return rollup.groupBy(*group).agg(F.coalesce(F.sum("total_duration_ms"), F.lit(0)).cast("double").alias("value"))
+
+
 def approx_unique_users_by_app(logs: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Sessions per app (exact) and distinct users per app (HyperLogLog++ estimate).
 

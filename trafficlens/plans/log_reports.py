@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens import tables
+from trafficlens import tables, workspace
 from trafficlens.functions import numbers
 from trafficlens.operators import filters, normalize, usage
 
@@ -172,3 +172,11 @@ def count_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct sent-bytes value as a grouped whole number."""
     d = tables.traffic_logs(spark, data_dir).select("sentbyte").distinct()
     return d.select("sentbyte", numbers.format_count(F.col("sentbyte")).alias("text"))
+
+
+def daily_usage_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the daily per-user, per-app usage table, written by day, and read it back."""
+    path = workspace.fresh_folder(spark, "daily_usage")
+    usage.write_daily_usage(usage.daily_usage(tables.canonical_traffic(spark, data_dir)), path)
+    cols = ["log_date", "srcname", "app", "sessions", "total_duration_ms", "bytes_sent", "bytes_received", "total_bytes"]
+    return spark.read.parquet(path).select(*cols)

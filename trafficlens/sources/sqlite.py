@@ -3,8 +3,8 @@
 A Python data source: planning lists the database files and splits each into
 rowid ranges; every range is one input partition, read by one task through the
 standard-library `sqlite3` module in read-only mode. No file is opened for
-writing and no range is read twice. Executors must be able to import this
-module and reach the files (shared storage).
+writing and no range is read twice. Executors must reach the files (shared
+storage); the module itself travels with the job.
 
 Values follow the loader layout: text columns as text; integer columns keep
 whole numbers, including text or real values with a zero fraction (`12.0`),
@@ -17,13 +17,23 @@ import glob
 import os
 import re
 import sqlite3
+import sys
 from collections.abc import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from trafficlens.schema import LOADER_COLUMNS, ddl_of
 
+# The data source is rebuilt inside Python workers. Shipping this module by
+# value lets workers run it even where the package is not installed; the
+# reader below refers only to this module's own names and plain values.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_LOADER_KINDS = dict(LOADER_COLUMNS)
+_LOADER_DDL = ddl_of(LOADER_COLUMNS).replace("`", "")
+
 _WHOLE = re.compile(r"[+-]?[0-9]+(\.0+)?")
 _EXTENSIONS = (".sqlite", ".sqlite3", ".db")
 
@@ -75,7 +85,7 @@ class SQLiteLogReader(DataSourceReader):
         self.table = options.get("table", "logs")
         self.rows_per_split = int(options.get("rows_per_split", "1000000"))
         self.columns = [f.name for f in schema.fields]
-        self.kinds = {name: kind for name, kind in LOADER_COLUMNS}
+        self.kinds = dict(_LOADER_KINDS)
 
     def partitions(self) -> list[InputPartition]:
         parts: list[InputPartition] = []
@@ -117,7 +127,7 @@ class SQLiteLogSource(DataSource):
         return "sqlite_logs"
 
     def schema(self) -> str:
-        return ddl_of(LOADER_COLUMNS).replace("`", "")
+        return _LOADER_DDL
 
     def reader(self, schema) -> DataSourceReader:
         return SQLiteLogReader(self.options, schema)
