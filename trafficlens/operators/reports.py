@@ -255,13 +255,19 @@ def report_markdown(doc: Column, generated_at: Column) -> Column:
     return F.when(valid, body).otherwise(notice)
 
 
-def render_stored_reports(answers: DataFrame, generated_at: str, id_col: str = "response_id") -> DataFrame:
-    """One Markdown report per stored answer, with whether the answer was a valid analysis."""
-    parsed = R.parsed_answers(answers, id_col=id_col)
+def render_stored_reports(
+    answers: DataFrame, generated_at: Column, id_col: str = "response_id", keep: tuple[str, ...] = ("scope",)
+) -> DataFrame:
+    """One Markdown report per stored answer, with whether the answer was a valid analysis.
+
+    `generated_at` is a column (such as the answer's own time) so output repeats
+    run after run. Each answer is parsed once into a column every section reads.
+    """
+    parsed = answers.select(F.col(id_col), *keep, generated_at.alias("_generated_at"), J.parse_strict_object(F.col("text")).alias("doc"))
     doc = F.col("doc")
     keys = J.object_keys(doc)
     valid = F.coalesce(F.arrays_overlap(keys, F.array(*map(F.lit, R.CONTENT_KEYS))), F.lit(False))
-    return parsed.select(F.col(id_col), valid.alias("is_valid"), report_markdown(doc, F.lit(generated_at)).alias("report"))
+    return parsed.select(F.col(id_col), *keep, valid.alias("is_valid"), report_markdown(doc, F.col("_generated_at")).alias("report"))
 
 
 def render_section(answers: DataFrame, section: str, id_col: str = "response_id") -> DataFrame:
@@ -273,8 +279,7 @@ def render_section(answers: DataFrame, section: str, id_col: str = "response_id"
         "supporting_data": supporting_data_markdown,
         "summary": summary_markdown,
     }
-    acc = R.accepted_answers(answers, id_col=id_col)
-    return acc.select(F.col(id_col), renderers[section](F.col("doc")).alias("markdown"))
+    return R.accepted_rows(answers, F.struct(renderers[section](F.col("doc")).alias("markdown")), id_col=id_col)
 
 
 # ---------------------------------------------------------------------------

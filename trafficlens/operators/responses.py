@@ -42,10 +42,16 @@ def _sections_ok(doc: Column) -> Column:
     return ok
 
 
-def accepted_answers(df: DataFrame, text_col: str = "text", id_col: str = "response_id") -> DataFrame:
-    """Answers that parse and whose list sections are lists, as (id, doc)."""
+def accepted_rows(df: DataFrame, row: Column, id_col: str = "response_id", text_col: str = "text") -> DataFrame:
+    """(id, fields of `row`) for each answer that parses with list sections as lists.
+
+    `row` is a struct built from the column `doc`. Refused answers yield no row
+    through a generator over an empty list rather than a filter: a filter would
+    be pushed below the parsing projection and repeat the parse in every
+    expression that reads the document.
+    """
     parsed = parsed_answers(df, text_col, id_col)
-    return parsed.where(_sections_ok(F.col("doc"))).select(id_col, "doc")
+    return parsed.select(F.col(id_col), F.inline(F.when(_sections_ok(F.col("doc")), F.array(row))))
 
 
 def _section(doc: Column, name: str) -> Column:
@@ -79,8 +85,10 @@ def validate_analysis(df: DataFrame, text_col: str = "text", id_col: str = "resp
 
 def _items(df: DataFrame, section: str, id_col: str) -> DataFrame:
     """One row per element of a list section of accepted answers: (id, position, item)."""
-    acc = accepted_answers(df, id_col=id_col)
-    return acc.select(F.col(id_col), F.posexplode(_section(F.col("doc"), section)).alias("position", "item"))
+    parsed = parsed_answers(df, id_col=id_col)
+    doc = F.col("doc")
+    items = F.when(_sections_ok(doc), _section(doc, section))
+    return parsed.select(F.col(id_col), F.posexplode(items).alias("position", "item"))
 
 
 def flatten_analysis(df: DataFrame, id_col: str = "response_id") -> DataFrame:
@@ -102,7 +110,6 @@ def flatten_analysis(df: DataFrame, id_col: str = "response_id") -> DataFrame:
 
 def executive_summary(df: DataFrame, id_col: str = "response_id") -> DataFrame:
     """Figures of each answer's executive summary: records, high-impact count, confidence, top finding."""
-    acc = accepted_answers(df, id_col=id_col)
     doc = F.col("doc")
     insights = _section(doc, "insights")
     high = F.filter(insights, lambda i: F.coalesce(J.text_field(i, "impact") == "high", F.lit(False)))
@@ -113,13 +120,13 @@ def executive_summary(df: DataFrame, id_col: str = "response_id") -> DataFrame:
         first_high.isNotNull(), F.coalesce(J.text_field(first_high, "title"), F.lit(TOP_FINDING_FALLBACK_PL))
     )
     total = F.coalesce(F.try_variant_get(doc, "$.statistics.total_records", "bigint"), F.lit(0)).cast("bigint")
-    return acc.select(
-        F.col(id_col),
+    row = F.struct(
         total.alias("total_records"),
         F.size(high).cast("int").alias("high_impact_count"),
         confidence.alias("confidence"),
         title.alias("top_insight_title"),
     )
+    return accepted_rows(df, row, id_col=id_col)
 
 
 def _magnitude_text(m: Column) -> Column:
@@ -195,12 +202,14 @@ def format_metric_value(name: Column, value: Column) -> Column:
 
 def format_metrics(df: DataFrame, id_col: str = "response_id") -> DataFrame:
     """One row per answer and key metric, with the metric rendered as report text."""
-    acc = accepted_answers(df, id_col=id_col)
-    metrics = J.field(F.col("doc"), "statistics")
+    parsed = parsed_answers(df, id_col=id_col)
+    doc = F.col("doc")
+    metrics = J.field(doc, "statistics")
     km = F.when(
-        J.kind(metrics).startswith("OBJECT"), F.try_variant_get(metrics, "$.key_metrics", "map<string,variant>")
+        _sections_ok(doc) & J.kind(metrics).startswith("OBJECT"),
+        F.try_variant_get(metrics, "$.key_metrics", "map<string,variant>"),
     )
-    exploded = acc.select(F.col(id_col), F.explode(km).alias("metric", "value"))
+    exploded = parsed.select(F.col(id_col), F.explode(km).alias("metric", "value"))
     return exploded.select(id_col, "metric", format_metric_value(F.col("metric"), F.col("value")).alias("text"))
 
 

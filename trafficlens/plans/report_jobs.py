@@ -6,11 +6,10 @@ checkpoint folder and return the written table as read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens import tables, workspace
-from trafficlens.functions.jsontext import parse_strict_object
 from trafficlens.operators import computed_analysis, reports
 
 
@@ -35,16 +34,13 @@ def stored_supporting_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.render_section(_answers(spark, data_dir), "supporting_data")
 
 
+def _answer_time() -> Column:
+    return F.date_format("created_at", "yyyy-MM-dd HH:mm:ss")
+
+
 def stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full Markdown report of every stored answer; the footer carries the answer's own time."""
-    answers = _answers(spark, data_dir)
-    return answers.select(
-        "response_id",
-        "scope",
-        reports.report_markdown(
-            parse_strict_object(F.col("text")), F.date_format("created_at", "yyyy-MM-dd HH:mm:ss")
-        ).alias("report"),
-    )
+    return reports.render_stored_reports(_answers(spark, data_dir), _answer_time()).drop("is_valid")
 
 
 def write_reports(reports_df: DataFrame, path: str) -> DataFrame:
@@ -55,14 +51,7 @@ def write_reports(reports_df: DataFrame, path: str) -> DataFrame:
 
 def reports_from_stored_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse, validate and render one report per stored answer, written to a folder."""
-    answers = _answers(spark, data_dir)
-    rendered = reports.render_stored_reports(answers, generated_at="")
-    rendered = rendered.join(answers.select("response_id", "scope", "created_at"), "response_id").select(
-        "response_id",
-        "scope",
-        "is_valid",
-        F.replace(F.col("report"), F.lit("Wygenerowano: "), F.concat(F.lit("Wygenerowano: "), F.date_format("created_at", "yyyy-MM-dd HH:mm:ss"))).alias("report"),
-    )
+    rendered = reports.render_stored_reports(_answers(spark, data_dir), _answer_time())
     return write_reports(rendered, workspace.fresh_folder(spark, "stored_reports"))
 
 
