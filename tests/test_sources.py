@@ -97,3 +97,22 @@ def test_sqlite_reader_reads_every_file_once(spark, scratch_dir):
     got = sorted(((r.app, r.duration) for r in df.collect()), key=repr)
     assert got == sorted([("Facebook", 12), ("Facebook", 12), ("x", 12), ("y", None), ("z", None)] * 3, key=repr)
     assert df.rdd.getNumPartitions() == 9
+
+
+def test_read_log_directory_applies_the_name_rule(spark, scratch_dir):
+    # Made-up export files with names the rule takes and names it skips.
+    names = {"logi_a.csv": "app\nA\n", "LOGI_b.csv": "app\nB\n", "logi_c.csv.bak": "app\nC\n", "eksport.csv": "app\nD\n"}
+    for name, text in names.items():
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    rows, _ = csv_exports.read_log_directory(spark, scratch_dir)
+    assert sorted(r.app for r in rows.collect()) == ["A", "B"]
+
+
+def test_replace_logs_replaces(spark, scratch_dir, sf0001):
+    files = tables.read_table(spark, sf0001, "log_files")
+    rows, _ = csv_exports.parse_exports(files)
+    path = os.path.join(scratch_dir, "t")
+    csv_exports.replace_logs(rows, path)
+    csv_exports.replace_logs(rows, path)
+    assert spark.read.parquet(path).count() == rows.count()

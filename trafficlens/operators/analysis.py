@@ -34,10 +34,14 @@ def daily_series(logs: DataFrame, key: str = "app", metric: str = "duration_ms",
     )
 
 
-def _day_bounds(daily: DataFrame) -> tuple[Column, Column]:
-    """First and last day of the table, as one scalar subquery computed once."""
-    bounds = daily.agg(F.struct(F.min("log_date").alias("lo"), F.max("log_date").alias("hi"))).scalar()
-    return bounds.getField("lo"), bounds.getField("hi")
+def _day_bounds(df: DataFrame) -> tuple[Column, Column]:
+    """First and last day of a table with `log_date`, as date literals.
+
+    One small aggregate gives the two values; used as literals they appear in
+    many expressions without repeating a subquery, and prune day partitions.
+    """
+    row = df.agg(F.min("log_date").alias("lo"), F.max("log_date").alias("hi")).first()
+    return F.lit(row.lo).cast("date"), F.lit(row.hi).cast("date")
 
 
 def detect_trends(
@@ -67,7 +71,7 @@ def detect_trends(
     for the thresholds.
     """
     daily = daily if daily is not None else daily_series(logs, key, metric, scope)
-    lo, hi = _day_bounds(daily)
+    lo, hi = _day_bounds(daily if logs is None else logs.where(F.col("ts").isNotNull()))
     n_days = (F.datediff(hi, lo) + F.lit(1)).cast("double")
     half = F.floor(n_days / 2)
     idx = F.datediff(F.col("log_date"), lo).cast("double")

@@ -38,6 +38,21 @@ def in_working_hours(start: int = 9, end: int = 17) -> Column:
     return F.coalesce((weekday >= 2) & (weekday <= 6) & (hour >= start) & (hour < end), F.lit(False))
 
 
+def raw_social_prefilter(
+    raw: DataFrame,
+    apps: Sequence[str] = SOCIAL_APPS,
+    categories: Sequence[str] = SOCIAL_CATEGORIES,
+    category_col: str = "appcat",
+) -> DataFrame:
+    """The social-media test on the raw (un-normalised) columns.
+
+    The listed names are never empty, so this keeps exactly the rows the
+    canonical test keeps, but on plain columns Catalyst pushes it into the
+    Parquet scan (turning `''` into NULL first would hide the column).
+    """
+    return raw.where(F.col(category_col).isin(list(categories)) | F.col("app").isin(list(apps)))
+
+
 def filter_social_media(
     logs: DataFrame, apps: Sequence[str] = SOCIAL_APPS, categories: Sequence[str] = SOCIAL_CATEGORIES
 ) -> DataFrame:
@@ -69,11 +84,13 @@ def filter_working_hours(logs: DataFrame, start: int = 9, end: int = 17) -> Data
 def filter_recent(logs: DataFrame, days: int = 7, as_of: dt.date | str | None = None) -> DataFrame:
     """Keep the `days` calendar days ending at `as_of`, by default the latest day.
 
-    The default is the latest day as a scalar subquery: Spark computes it once
-    in its own job and uses the value as a literal in the filter.
+    The default is found first by one small aggregate (one value reaches the
+    driver) and then used as a literal, so on a day-partitioned table the filter
+    prunes partitions instead of scanning every day.
     """
-    if as_of is not None:
-        end = F.lit(as_of).cast("date")
-    else:
-        end = logs.agg(F.max("log_date")).scalar()
+    if as_of is None:
+        as_of = logs.agg(F.max("log_date")).first()[0]
+        if as_of is None:
+            return logs.where(F.lit(False))
+    end = F.lit(as_of).cast("date")
     return logs.where((F.col("log_date") > F.date_sub(end, days)) & (F.col("log_date") <= end))

@@ -96,41 +96,41 @@ WHERE NOT EXISTS (
 # where equal starts were counted from both sides. "#starts < t" is a prefix
 # count: whole hour buckets before t (a running sum over the small per-user
 # bucket table) plus starts earlier in t's own bucket (a running count within
-# the user-hour). Work is spread over (user, hour), so a user holding a large
-# share of rows is split across many tasks.
+# the user-hour). Each session gives three points (its start, and two query
+# points at its end and start) in one pass over the logs. Work is spread over
+# (user, hour), so a user holding a large share of rows is split across tasks.
 OVERLAPPING_SESSIONS_QUERY = """
 WITH sessions AS (
   SELECT srcname,
          timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts) AS s,
-         timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts) + duration_ms * 1000 AS e
+         duration_ms * 1000 AS len
   FROM logs
   WHERE srcname IS NOT NULL AND ts IS NOT NULL AND duration_ms > 0
 ), points AS (
-  SELECT srcname, s AS t, 1 AS is_start, 0 AS weight FROM sessions
-  UNION ALL SELECT srcname, e AS t, 0 AS is_start, 1 AS weight FROM sessions
-  UNION ALL SELECT srcname, s AS t, 0 AS is_start, -1 AS weight FROM sessions
-), bucketed AS (
-  SELECT *, t DIV :bucket_micros AS bucket FROM points
+  SELECT srcname, t, is_start, weight, t DIV :bucket_micros AS bucket
+  FROM (
+    SELECT srcname, inline(array(
+      named_struct('t', s, 'is_start', 1, 'weight', 0),
+      named_struct('t', s + len, 'is_start', 0, 'weight', 1),
+      named_struct('t', s, 'is_start', 0, 'weight', -1)))
+    FROM sessions)
 ), buckets AS (
   SELECT srcname, bucket,
          COALESCE(SUM(SUM(is_start)) OVER (PARTITION BY srcname ORDER BY bucket
                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS starts_before
-  FROM bucketed GROUP BY srcname, bucket
+  FROM points GROUP BY srcname, bucket
 ), counted AS (
   SELECT p.srcname, p.weight, p.is_start,
          b.starts_before + COALESCE(SUM(p.is_start) OVER (
            PARTITION BY p.srcname, p.bucket ORDER BY p.t, p.is_start
-           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS starts_below
-  FROM bucketed p JOIN buckets b ON p.srcname = b.srcname AND p.bucket = b.bucket
-), per_user AS (
-  SELECT srcname, SUM(is_start) AS sessions, SUM(weight * starts_below) - SUM(is_start) AS forward_pairs
-  FROM counted GROUP BY srcname
-), equal_starts AS (
-  SELECT srcname, SUM(c * (c - 1) DIV 2) AS twice_counted
-  FROM (SELECT srcname, s, COUNT(*) AS c FROM sessions GROUP BY srcname, s) GROUP BY srcname
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS starts_below,
+         CASE WHEN p.is_start = 1
+              THEN COUNT(*) OVER (PARTITION BY p.srcname, p.bucket, p.t, p.is_start) - 1 ELSE 0 END AS same_start
+  FROM points p JOIN buckets b ON p.srcname = b.srcname AND p.bucket = b.bucket
 )
-SELECT u.srcname, u.sessions, u.forward_pairs - q.twice_counted AS overlapping_pairs
-FROM per_user u JOIN equal_starts q ON u.srcname = q.srcname
+SELECT srcname, SUM(is_start) AS sessions,
+       SUM(weight * starts_below) - SUM(is_start) - SUM(same_start) DIV 2 AS overlapping_pairs
+FROM counted GROUP BY srcname
 """
 
 # Per app and day: time, rank within the day, change from the previous calendar

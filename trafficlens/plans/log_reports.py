@@ -24,8 +24,13 @@ def raw_logs_without_empty_text(spark: SparkSession, data_dir: str) -> DataFrame
     return normalize.empty_to_null(tables.traffic_logs(spark, data_dir))
 
 
+def _social_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical traffic rows, pre-filtered to social media use at the Parquet scan."""
+    return normalize.normalize_traffic(filters.raw_social_prefilter(tables.traffic_logs(spark, data_dir)))
+
+
 def social_media_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filters.filter_social_media(tables.canonical_traffic(spark, data_dir))
+    return filters.filter_social_media(_social_traffic(spark, data_dir))
 
 
 def non_business_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +66,7 @@ def top_apps_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def social_media_time_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.social_media_time_by_user(tables.canonical_traffic(spark, data_dir), n=10)
+    return usage.social_media_time_by_user(_social_traffic(spark, data_dir), n=10)
 
 
 def apps_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:

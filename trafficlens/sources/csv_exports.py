@@ -128,6 +128,20 @@ def read_export_folder(spark: SparkSession, folder: str, glob: str | None = None
     return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
 
 
+# Names of log export files: `logi` in any letter case, ending exactly `.csv`.
+LOG_FILE_GLOB = "*[lL][oO][gG][iI]*.csv"
+
+
+def read_log_directory(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Rows and rejected files of every log export file in a folder (all of them, in parallel)."""
+    return parse_exports(read_export_folder(spark, folder, glob=LOG_FILE_GLOB))
+
+
+def replace_logs(rows: DataFrame, table_path: str) -> None:
+    """Replace the day-partitioned log table's rows and schema with `rows`."""
+    with_log_date(rows).sortWithinPartitions("log_date").write.mode("overwrite").partitionBy("log_date").parquet(table_path)
+
+
 def export_logs_csv(df: DataFrame, path: str) -> None:
     """Write log rows as CSV files with a header that the export parser reads back unchanged.
 
