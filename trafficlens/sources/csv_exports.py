@@ -73,11 +73,15 @@ def parse_exports(files: DataFrame, name_col: str = "file_name", content_col: st
     parsed = _files_with_header(files, name_col, content_col)
     reason = rejection_reason(F.col("_header"), F.size("_records"))
     checked = parsed.withColumn("_reason", reason)
-    rejected = checked.where(F.col("_reason").isNotNull()).select("source_file", F.col("_reason").alias("reason"))
-    accepted = checked.where(F.col("_reason").isNull())
+    # Both outputs come from generators over conditional lists rather than
+    # filters: a filter would be pushed below the projection that splits the
+    # file and repeat that work in every expression reading the records.
+    rejected = checked.select(
+        F.inline(F.when(F.col("_reason").isNotNull(), F.array(F.struct("source_file", F.col("_reason").alias("reason")))))
+    )
     positions = [F.array_position(F.col("_header"), F.lit(name)).cast("int").alias(f"_p_{name}") for name in LOADER_NAMES]
     body = F.slice(F.col("_records"), 2, F.greatest(F.size("_records") - 1, F.lit(0)))
-    records = accepted.select("source_file", *positions, F.explode(body).alias("_record"))
+    records = checked.select("source_file", *positions, F.explode(F.when(F.col("_reason").isNull(), body)).alias("_record"))
     fields = records.select("*", record_fields(F.col("_record")).alias("_fields"))
     out = []
     for name, kind in LOADER_COLUMNS:
@@ -142,14 +146,17 @@ def replace_logs(rows: DataFrame, table_path: str) -> None:
     with_log_date(rows).sortWithinPartitions("log_date").write.mode("overwrite").partitionBy("log_date").parquet(table_path)
 
 
-def export_logs_csv(df: DataFrame, path: str) -> None:
+def export_logs_csv(df: DataFrame, path: str, max_records_per_file: int = 50_000) -> None:
     """Write log rows as CSV files with a header that the export parser reads back unchanged.
 
     Fields with commas, quotes or line breaks are quoted with doubled quotes,
     NULL is an empty field, and spaces are kept (Spark trims them by default).
+    Files hold at most `max_records_per_file` rows, so reading them back is
+    spread over many tasks.
     """
     (
         df.write.mode("overwrite")
+        .option("maxRecordsPerFile", str(max_records_per_file))
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
