@@ -101,9 +101,13 @@ class SQLiteLogReader(DataSourceReader):
                 start = end + 1
         return parts
 
-    def read(self, partition: RowidRange) -> Iterator[tuple]:
+    def read(self, partition: RowidRange) -> Iterator:
+        """Rows of one rowid range as Arrow record batches (columnar transfer to the JVM)."""
+        import pyarrow as pa
+
         cols = ", ".join(f'"{c}"' for c in self.columns)
-        convert = [_as_int if self.kinds.get(c) == "bigint" else _as_text for c in self.columns]
+        integer = [self.kinds.get(c) == "bigint" for c in self.columns]
+        types = [pa.int64() if i else pa.string() for i in integer]
         con = _open_read_only(partition.path)
         try:
             cur = con.execute(
@@ -113,8 +117,11 @@ class SQLiteLogReader(DataSourceReader):
                 batch = cur.fetchmany(10000)
                 if not batch:
                     break
-                for row in batch:
-                    yield tuple(f(v) for f, v in zip(convert, row))
+                arrays = [
+                    pa.array([(_as_int if i else _as_text)(row[k]) for row in batch], type=t)
+                    for k, (i, t) in enumerate(zip(integer, types))
+                ]
+                yield pa.RecordBatch.from_arrays(arrays, names=self.columns)
         finally:
             con.close()
 
