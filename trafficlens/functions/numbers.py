@@ -85,21 +85,48 @@ def format_count(x: Column) -> Column:
     return F.coalesce(F.replace(F.format_number(x, 0), F.lit(","), F.lit(" ")), F.lit("None"))
 
 
-def python_float_text(x: Column) -> Column:
-    """A double as Python prints it: shortest digits, positional from 1e-4 to below 1e16.
+def _digits_and_exponent(text: Column) -> tuple[Column, Column]:
+    """Significant digits (no sign, no trailing zeros) and decimal exponent of a number's text.
+
+    Accepts the JVM's forms: positional (`681458.651`, `0.00123`) and exponent
+    (`1.23456789E7`, `6.995945956269514e+16`).
+    """
+    t = F.regexp_replace(F.lower(text), "^-", "")
+    mantissa = F.substring_index(t, "e", 1)
+    has_exp = t.contains("e")
+    exp_part = F.when(has_exp, F.substring_index(t, "e", -1).cast("int")).otherwise(F.lit(0))
+    int_part = F.substring_index(mantissa, ".", 1)
+    frac_part = F.when(mantissa.contains("."), F.substring_index(mantissa, ".", -1)).otherwise(F.lit(""))
+    all_digits = F.concat(int_part, frac_part)
+    lead = F.length(all_digits) - F.length(F.regexp_replace(all_digits, "^0+", ""))
+    digits = F.regexp_replace(F.regexp_replace(all_digits, "^0+", ""), "0+$", "")
+    exponent = exp_part + F.length(int_part) - F.lit(1) - lead
+    return digits, exponent
 
-    The JVM switches to exponent form outside [1e-3, 1e7) (`1.23456789E7`);
-    this rewrites that form to `12345678.9`, and large or tiny values to
-    Python's exponent form (`1.5e+16`, `2e-05`).
+
+def python_float_text(x: Column) -> Column:
+    """A double as Python prints it: shortest round-trip digits, positional from 1e-4 to below 1e16.
+
+    The JVM prints exponent form outside [1e-3, 1e7) (`1.23456789E7`) and,
+    before Java 19, sometimes more digits than needed. The shortest of
+    the JVM digits and the correctly rounded 15- to 17-digit forms that read
+    back as the same double is laid out as Python does (`12345678.9`,
+    `1.5e+16`, `2e-05`). This matches Python for magnitudes below 1e16, the
+    range of times and sizes in reports; above it, where several 17-digit
+    texts read back as the same double, the last digit may differ.
     """
-    s = x.cast("string")
-    has_exp = s.contains("E")
-    mantissa = F.substring_index(s, "E", 1)
-    exp = F.substring_index(s, "E", -1).cast("int")
-    negative = mantissa.startswith("-")
-    unsigned = F.regexp_replace(mantissa, "^-", "")
-    raw_digits = F.regexp_replace(unsigned, r"\.", "")
-    digits = F.regexp_replace(raw_digits, "(?<=.)0+$", "")
+    d = x.cast("double")
+    jvm = d.cast("string")
+    candidates = [_digits_and_exponent(jvm)]
+    for p in (17, 16, 15):
+        text = F.format_string(f"%.{p - 1}e", d)
+        ok = text.try_cast("double") == d
+        dg, ex = _digits_and_exponent(text)
+        candidates.append((F.when(ok, dg), F.when(ok, ex)))
+    digits, exp = candidates[0]
+    for dg, ex in candidates[1:]:
+        better = dg.isNotNull() & (F.length(dg) < F.length(digits))
+        digits, exp = F.when(better, dg).otherwise(digits), F.when(better, ex).otherwise(exp)
     n = F.length(digits)
     point = exp + F.lit(1)
     positional = (
@@ -107,9 +134,11 @@ def python_float_text(x: Column) -> Column:
         .when(n <= point, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
         .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + F.lit(1))))
     )
-    sci_mantissa = F.when(n > 1, F.concat(F.substring(digits, 1, 1), F.lit("."), F.substr(digits, F.lit(2)))).otherwise(digits)
-    sci_exp = F.concat(F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(exp).cast("string"), 2, "0"))
-    scientific = F.concat(sci_mantissa, F.lit("e"), sci_exp)
-    body = F.when((exp >= -4) & (exp < 16), positional).otherwise(scientific)
-    rewritten = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), body)
-    return F.when(x.isNull(), F.lit(None).cast("string")).when(has_exp, rewritten).otherwise(s)
+    sci_mantissa = F.when(n > 1, F.concat(F.substr(digits, F.lit(1), F.lit(1)), F.lit("."), F.substr(digits, F.lit(2)))).otherwise(digits)
+    magnitude = F.abs(exp).cast("string")
+    sci_exp = F.concat(
+        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.when(F.abs(exp) < 10, F.concat(F.lit("0"), magnitude)).otherwise(magnitude)
+    )
+    body = F.when((exp >= -4) & (exp < 16), positional).otherwise(F.concat(sci_mantissa, F.lit("e"), sci_exp))
+    signed = F.concat(F.when(jvm.startswith("-"), F.lit("-")).otherwise(F.lit("")), body)
+    return F.when(d.isNull(), F.lit(None).cast("string")).when(d == 0, jvm).otherwise(signed)
