@@ -75,18 +75,19 @@ SELECT t.srcname, t.total_seconds, s.social_seconds
 FROM total t LEFT JOIN social s ON t.srcname = s.srcname
 """
 
-# User-days with Facebook use and no elevated-risk session: EXISTS becomes a
-# left semi join and NOT EXISTS a left anti join, each against a filtered scan.
+# User-days with Facebook use and no elevated-risk session: NOT EXISTS becomes a
+# left anti join. Both sides are first reduced to distinct (user, day) pairs,
+# which aggregate partially before the shuffle, so a user-day with very many
+# rows (a gateway host) is one row on each side of the join.
 FACEBOOK_DAYS_WITHOUT_RISK_QUERY = """
 WITH days AS (
   SELECT DISTINCT srcname, log_date FROM logs
   WHERE srcname IS NOT NULL AND log_date IS NOT NULL AND app = 'Facebook'
+), risky AS (
+  SELECT DISTINCT srcname, log_date FROM logs WHERE apprisk = 'elevated'
 )
 SELECT d.srcname, d.log_date FROM days d
-WHERE NOT EXISTS (
-  SELECT 1 FROM logs r
-  WHERE r.apprisk = 'elevated' AND r.srcname = d.srcname AND r.log_date = d.log_date
-)
+WHERE NOT EXISTS (SELECT 1 FROM risky r WHERE r.srcname = d.srcname AND r.log_date = d.log_date)
 """
 
 # Overlapping session pairs per user, counted without forming the pairs.
@@ -154,10 +155,12 @@ SELECT app, log_date, daily_seconds,
 FROM daily
 """
 
-# User-days with Facebook or YouTube, with both, or with Facebook only.
+# User-days with Facebook or YouTube, with both, or with Facebook only. The two
+# sets are distinct (user, day) pairs before any set operation, so the joins
+# behind INTERSECT and EXCEPT never see a user-day's raw rows.
 APP_DAY_SET_OPS_QUERY = """
-WITH a AS (SELECT srcname, log_date FROM logs WHERE app = 'Facebook' AND srcname IS NOT NULL AND log_date IS NOT NULL),
-     b AS (SELECT srcname, log_date FROM logs WHERE app = 'YouTube' AND srcname IS NOT NULL AND log_date IS NOT NULL)
+WITH a AS (SELECT DISTINCT srcname, log_date FROM logs WHERE app = 'Facebook' AND srcname IS NOT NULL AND log_date IS NOT NULL),
+     b AS (SELECT DISTINCT srcname, log_date FROM logs WHERE app = 'YouTube' AND srcname IS NOT NULL AND log_date IS NOT NULL)
 SELECT 'either' AS set_name, * FROM (SELECT * FROM a UNION SELECT * FROM b)
 UNION ALL SELECT 'both', * FROM (SELECT * FROM a INTERSECT SELECT * FROM b)
 UNION ALL SELECT 'first_only', * FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
