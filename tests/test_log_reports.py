@@ -46,3 +46,43 @@ def test_matches_reference_sql(spark, sf001, name, job, sql, ordered):
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name, job, sql, ordered):
     assert_same_rows(job(spark, odd), odd, sql, ordered=ordered)
+
+
+def test_usage_by_os_matches_reference(spark, sf001):
+    assert_same_rows(jobs.usage_by_os(spark, sf001), sf001, usage.USAGE_BY_OS_SQL)
+
+
+def test_late_rows_by_file_against_python(spark, sf001):
+    import csv
+    import io
+    import os
+    import re
+    from datetime import date
+
+    import pandas as pd
+
+    from trafficlens.plans import load_jobs
+    from trafficlens.schema import LOADER_NAMES
+
+    files = pd.read_parquet(os.path.join(sf001, "log_files.parquet"))
+    want = []
+    for name, content in zip(files.file_name, files.content):
+        recs = [r for r in csv.reader(io.StringIO(content, newline="")) if r]
+        if set(recs[0]) - set(LOADER_NAMES):
+            continue
+        m = re.search(r"([0-9]{4}-[0-9]{2}-[0-9]{2})", name)
+        first = date.fromisoformat(m.group(1)) if m else None
+        late_days = []
+        for r in recs[1:]:
+            d = dict(zip(recs[0], r))
+            text = f"{d.get('date') or ''} {d.get('time') or ''}"
+            if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?", text):
+                try:
+                    day = date.fromisoformat(text[:10])
+                except ValueError:
+                    continue
+                if first and day < first:
+                    late_days.append(day)
+        want.append((name, first, len(recs) - 1, len(late_days), min(late_days) if late_days else None))
+    got = sorted(tuple(r) for r in load_jobs.late_rows_per_file(spark, sf001).collect())
+    assert got == sorted(want)

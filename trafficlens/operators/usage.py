@@ -172,6 +172,25 @@ def usage_by_device(logs: DataFrame) -> DataFrame:
     )
 
 
+def usage_by_os(logs: DataFrame) -> DataFrame:
+    """Per device operating system: sessions, users, time, bytes and the elevated-risk share."""
+    agg = logs.groupBy("osname").agg(
+        _sessions(),
+        F.countDistinct("srcname").alias("unique_users"),
+        F.sum("duration_ms").alias("_ms"),
+        F.sum(_total_bytes()).alias("total_bytes"),
+        F.count_if(F.coalesce(F.col("apprisk") == ELEVATED_RISK, F.lit(False))).alias("_elevated"),
+    )
+    return agg.select(
+        "osname",
+        "sessions",
+        "unique_users",
+        ms_to_seconds(F.col("_ms")).alias("total_seconds"),
+        "total_bytes",
+        (F.col("_elevated") / F.col("sessions")).alias("elevated_share"),
+    )
+
+
 def top_flows(logs: DataFrame, n: int = 10) -> DataFrame:
     """Source and destination address pairs ranked by bytes."""
     agg = logs.groupBy("srcip", "dstip").agg(_sessions(), F.sum(_total_bytes()).alias("total_bytes"))
@@ -531,3 +550,10 @@ SELECT DISTINCT duration * 1000 AS duration_ms, {_HOURS.format(ms='(duration * 1
 """
 
 TOP_APPS_ALL_SOURCES_SQL = f"WITH logs AS ({NORMALIZE_LOGS_SQL})\n" + TOP_APPS_SQL[len(LOGS_CTE_SQL):]
+
+USAGE_BY_OS_SQL = LOGS_CTE_SQL + f"""
+SELECT osname, COUNT(*) AS sessions, COUNT(DISTINCT srcname) AS unique_users,
+       SUM(duration_ms) / 1000.0 AS total_seconds, CAST(SUM({_BYTES}) AS BIGINT) AS total_bytes,
+       COUNT(*) FILTER (WHERE apprisk = 'elevated') / COUNT(*) AS elevated_share
+FROM logs GROUP BY osname
+"""

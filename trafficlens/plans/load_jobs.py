@@ -53,3 +53,9 @@ def exported_and_reloaded(spark: SparkSession, data_dir: str) -> DataFrame:
     csv_exports.export_logs_csv(tables.traffic_logs(spark, data_dir), folder)
     rows, rejected = csv_exports.parse_exports(csv_exports.read_export_folder(spark, folder, glob="*.csv"))
     return rows.select(*LOADER_NAMES)
+
+
+def late_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per accepted export file: rows, and rows of days before the day the file is named for."""
+    rows, _ = csv_exports.parse_exports(_files(spark, data_dir))
+    return csv_exports.late_rows_by_file(rows)

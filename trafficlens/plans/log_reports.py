@@ -113,6 +113,10 @@ def top_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.top_flows(tables.canonical_traffic(spark, data_dir), n=10)
 
 
+def usage_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.usage_by_os(tables.canonical_traffic(spark, data_dir))
+
+
 def usage_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.usage_by_policy(tables.canonical_traffic(spark, data_dir))
 

@@ -219,3 +219,20 @@ def replace_logs_inferred(files: DataFrame, table_path: str) -> DataFrame:
     typed = infer_and_cast(rows, names)
     typed.write.mode("overwrite").parquet(table_path)
     return files.sparkSession.read.parquet(table_path)
+
+
+def late_rows_by_file(rows: DataFrame) -> DataFrame:
+    """Per export file: its first day (from the name), rows, and rows of earlier days.
+
+    Files are named by the first day they cover, so a row whose day comes
+    before that day arrived late. One aggregation per file.
+    """
+    first_day = F.to_date(F.nullif(F.regexp_extract(F.col("source_file"), r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), F.lit("")))
+    day = F.to_date(parse_log_timestamp(F.concat(F.nullif("date", F.lit("")), F.lit(" "), F.nullif("time", F.lit("")))))
+    dated = rows.select("source_file", first_day.alias("first_day"), day.alias("day"))
+    late = F.col("day") < F.col("first_day")
+    return dated.groupBy("source_file", "first_day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"),
+        F.min(F.when(late, F.col("day"))).alias("earliest_late_day"),
+    )
