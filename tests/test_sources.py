@@ -109,10 +109,13 @@ def test_read_log_directory_applies_the_name_rule(spark, scratch_dir):
     assert sorted(r.app for r in rows.collect()) == ["A", "B"]
 
 
-def test_replace_logs_replaces(spark, scratch_dir, sf0001):
+def test_replace_logs_makes_a_new_current_version(spark, scratch_dir, sf0001):
+    from trafficlens.sources.versions import latest_version
+
     files = tables.read_table(spark, sf0001, "log_files")
     rows, _ = csv_exports.parse_exports(files)
     path = os.path.join(scratch_dir, "t")
-    csv_exports.replace_logs(rows, path)
-    csv_exports.replace_logs(rows, path)
-    assert spark.read.parquet(path).count() == rows.count()
+    first = csv_exports.replace_logs(rows, path)
+    second = csv_exports.replace_logs(rows.limit(5), path)
+    assert first != second and os.path.isdir(first)
+    assert latest_version(spark, path).count() == 5

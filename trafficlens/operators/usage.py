@@ -347,11 +347,11 @@ def write_daily_usage(daily: DataFrame, path: str, files_hint: int | None = None
     A range repartition on (day, user) gives each task a contiguous slice of
     days, so it writes into one or two day folders: the file count stays near
     the task count plus the day count, and a busy day is still split across
-    tasks by user.
+    tasks by user. The path must be new; nothing is overwritten.
     """
     parts = files_hint or daily.sparkSession.conf.get("spark.sql.shuffle.partitions")
     ranged = daily.repartitionByRange(int(parts), "log_date", "srcname")
-    ranged.write.mode("overwrite").partitionBy("log_date").parquet(path)
+    ranged.write.partitionBy("log_date").parquet(path)
 
 
 def daily_series_from_rollup(rollup: DataFrame, key: str = "app", scope: str | None = None) -> DataFrame:

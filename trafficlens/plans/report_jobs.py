@@ -44,8 +44,8 @@ def stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_reports(reports_df: DataFrame, path: str) -> DataFrame:
-    """Write reports as a Parquet table and return it as read back."""
-    reports_df.write.mode("overwrite").parquet(path)
+    """Write reports as a Parquet table at a new path and return it as read back."""
+    reports_df.write.parquet(path)
     return reports_df.sparkSession.read.parquet(path)
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from trafficlens.functions.numbers import loose_bigint
 from trafficlens.functions.timestamps import parse_log_timestamp
 from trafficlens.schema import LOADER_COLUMNS, LOADER_NAMES
+from trafficlens.sources.versions import latest_version, new_version_path
 
 # One CSV record: unquoted text without quotes or line ends, or quoted sections
 # (doubled quotes inside), repeated. Possessive quantifiers keep the JVM regex
@@ -141,9 +142,15 @@ def read_log_directory(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
     return parse_exports(read_export_folder(spark, folder, glob=LOG_FILE_GLOB))
 
 
-def replace_logs(rows: DataFrame, table_path: str) -> None:
-    """Replace the day-partitioned log table's rows and schema with `rows`."""
-    with_log_date(rows).sortWithinPartitions("log_date").write.mode("overwrite").partitionBy("log_date").parquet(table_path)
+def replace_logs(rows: DataFrame, table_path: str) -> str:
+    """Replace the day-partitioned log table's rows and schema with `rows`.
+
+    The rows go to a new version folder (see `trafficlens.sources.versions`);
+    nothing is deleted. Returns the new version's path.
+    """
+    path = new_version_path(table_path)
+    with_log_date(rows).sortWithinPartitions("log_date").write.partitionBy("log_date").parquet(path)
+    return path
 
 
 def export_logs_csv(df: DataFrame, path: str, max_records_per_file: int = 50_000) -> None:
@@ -152,11 +159,10 @@ def export_logs_csv(df: DataFrame, path: str, max_records_per_file: int = 50_000
     Fields with commas, quotes or line breaks are quoted with doubled quotes,
     NULL is an empty field, and spaces are kept (Spark trims them by default).
     Files hold at most `max_records_per_file` rows, so reading them back is
-    spread over many tasks.
+    spread over many tasks. The path must not exist yet; nothing is overwritten.
     """
     (
-        df.write.mode("overwrite")
-        .option("maxRecordsPerFile", str(max_records_per_file))
+        df.write.option("maxRecordsPerFile", str(max_records_per_file))
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
@@ -214,11 +220,14 @@ def parse_exports_as_text(files: DataFrame, name_col: str = "file_name", content
 
 
 def replace_logs_inferred(files: DataFrame, table_path: str) -> DataFrame:
-    """Load all exports with types inferred from the data and replace the table with them."""
+    """Load all exports with types inferred from the data and replace the table with them.
+
+    The new rows become the table's newest version; nothing is deleted.
+    """
     rows, names = parse_exports_as_text(files)
     typed = infer_and_cast(rows, names)
-    typed.write.mode("overwrite").parquet(table_path)
-    return files.sparkSession.read.parquet(table_path)
+    typed.write.parquet(new_version_path(table_path))
+    return latest_version(files.sparkSession, table_path)
 
 
 def late_rows_by_file(rows: DataFrame) -> DataFrame:

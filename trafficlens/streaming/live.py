@@ -3,8 +3,9 @@
 Each job is a stateful streaming aggregation in update mode: the state store
 keeps the running totals per key across micro-batches and restarts (from the
 checkpoint), and every micro-batch writes the keys it changed, with their new
-totals, under its own batch id. Writing a batch id replaces whatever a failed
-attempt of that batch left, so a replay never counts rows twice. The current
+totals, to a fresh folder under its batch id. A batch replayed after a failure
+writes the same rows again under a new attempt; readers use one attempt per
+batch, so a replay never counts rows twice and nothing is deleted. The current
 result is each key's latest snapshot. No watermark is set: rows that arrive
 weeks late still count in their own hour or day, and the state is bounded by
 the number of keys (apps by users, hours by apps, users by days).
@@ -12,6 +13,7 @@ the number of keys (apps by users, hours by apps, users by days).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,7 +37,7 @@ def log_row_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
 
 def _snapshot_writer(state_dir: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}")
+        batch.write.parquet(f"{state_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     return write
 
@@ -50,8 +52,12 @@ def _start(updates: DataFrame, state_dir: str, checkpoint_dir: str, available_no
 def latest_snapshot(spark: SparkSession, state_dir: str, keys: list[str]) -> DataFrame:
     """Each key's row from the latest batch that changed it."""
     snaps = spark.read.parquet(state_dir)
+    # One attempt per batch: a tiny table (one row per batch) that the
+    # snapshots semi-join, so no batch is gathered into a single task.
+    chosen = snaps.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    snaps = snaps.join(chosen, on=["batch", "attempt"], how="left_semi")
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col("batch").desc())
-    return snaps.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch")
+    return snaps.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch", "attempt")
 
 
 # Top apps -------------------------------------------------------------------
