@@ -86,3 +86,13 @@ def test_late_rows_by_file_against_python(spark, sf001):
         want.append((name, first, len(recs) - 1, len(late_days), min(late_days) if late_days else None))
     got = sorted(tuple(r) for r in load_jobs.late_rows_per_file(spark, sf001).collect())
     assert got == sorted(want)
+
+
+def test_quarantine_keeps_every_row_somewhere(spark, odd, scratch_dir):
+    from trafficlens import tables
+
+    traffic, sessions = tables.traffic_logs(spark, odd), tables.session_logs(spark, odd)
+    good, bad = normalize.load_with_quarantine(traffic, sessions, scratch_dir + "/main", scratch_dir + "/q")
+    assert good.count() + bad.count() == traffic.count() + sessions.count()
+    assert good.where("ts IS NULL").count() == 0
+    assert {r.reason for r in bad.select("reason").distinct().collect()} <= {"missing", "unparseable"}

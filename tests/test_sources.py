@@ -119,3 +119,16 @@ def test_replace_logs_makes_a_new_current_version(spark, scratch_dir, sf0001):
     second = csv_exports.replace_logs(rows.limit(5), path)
     assert first != second and os.path.isdir(first)
     assert latest_version(spark, path).count() == 5
+
+
+def test_canonical_table_prunes_days(spark, sf0001, scratch_dir):
+    from trafficlens.operators.filters import filter_recent
+
+    logs = tables.canonical_traffic(spark, sf0001)
+    path = os.path.join(scratch_dir, "canon")
+    logs.write.partitionBy("log_date").parquet(path)
+    stored = tables.canonical_table(spark, path)
+    assert stored.columns == logs.columns
+    recent = filter_recent(stored)
+    assert "PartitionFilters: [isnotnull(log_date" in recent._jdf.queryExecution().executedPlan().toString()
+    assert recent.exceptAll(filter_recent(logs)).count() == 0

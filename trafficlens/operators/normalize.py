@@ -156,6 +156,21 @@ def split_bad_timestamps(traffic: DataFrame | None = None, sessions: DataFrame |
     return good, bad
 
 
+def load_with_quarantine(
+    traffic: DataFrame | None, sessions: DataFrame | None, main_path: str, quarantine_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Append good rows to the day-partitioned main table and bad rows to the quarantine table.
+
+    Each input is read once per output; the bad rows keep their raw date and
+    time and a reason. Returns both tables as read back.
+    """
+    good, bad = split_bad_timestamps(traffic, sessions)
+    good.sortWithinPartitions("log_date").write.mode("append").partitionBy("log_date").parquet(main_path)
+    bad.write.mode("append").parquet(quarantine_path)
+    spark = good.sparkSession
+    return spark.read.parquet(main_path), spark.read.parquet(quarantine_path)
+
+
 def dedupe_log_rows(df: DataFrame, count_column: str = "copies") -> DataFrame:
     """One row per group of fully identical rows, with the group size.
 

@@ -144,8 +144,12 @@ def duration_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of both log tables whose date and time do not form a valid timestamp."""
-    _, bad = normalize.split_bad_timestamps(tables.traffic_logs(spark, data_dir), tables.session_logs(spark, data_dir))
+    """Load both log tables: good rows to a day-partitioned main table, rows whose date
+    and time do not form a valid timestamp to a quarantine table; return the quarantine."""
+    folder = workspace.fresh_folder(spark, "quarantine")
+    _, bad = normalize.load_with_quarantine(
+        tables.traffic_logs(spark, data_dir), tables.session_logs(spark, data_dir), f"{folder}/logs", f"{folder}/quarantine"
+    )
     return bad
 
 

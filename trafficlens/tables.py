@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.operators.normalize import normalize_logs, normalize_sessions, normalize_traffic
+from trafficlens.schema import CANONICAL_NAMES
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,3 +42,14 @@ def canonical_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both log tables together in the canonical layout."""
     return normalize_logs(traffic_logs(spark, data_dir), session_logs(spark, data_dir))
+
+
+def canonical_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """A stored canonical log table, partitioned by `log_date` (as the loaders write it).
+
+    Columns are plain stored values, so filters on `app` or `category` reach
+    the Parquet scan and filters on `log_date` prune whole day folders. The
+    columns come back in canonical order.
+    """
+    df = spark.read.parquet(table_path)
+    return df.select(*CANONICAL_NAMES, *[c for c in df.columns if c not in CANONICAL_NAMES])
