@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import sqlite3
 
-import pytest
 from pyspark.sql import functions as F
 
 from trafficlens import tables

@@ -57,7 +57,13 @@ def render_table(logs: DataFrame, n: int = 5) -> DataFrame:
 
 
 def result_text_ordered(df: DataFrame, by: str | None, rank: str, columns: Sequence[str]) -> DataFrame:
-    """`result_text` with rows ordered by a rank column, which is not printed."""
+    """Rows as the plain-text result table, one text per `by` group (or one in all).
+
+    Lines: the count line, a blank line, the column names joined by ` | `, 80
+    dashes, then one line per row in `rank` order (the rank is not printed).
+    Only the count line when there are no rows. Callers bound each group first
+    (a top-k), so the collected lines stay small.
+    """
     fields = {f.name: f for f in df.schema.fields}
     header = " | ".join(columns)
     line = F.concat_ws(" | ", *[value_text(F.col(c), fields[c].dataType) for c in columns])
