@@ -18,17 +18,20 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, "log_files")
 
 
-def _print_rejected(rejected: DataFrame) -> None:
-    for r in rejected.orderBy("source_file").collect():
-        print(f"rejected {r.source_file}: {r.reason}")
+def _report_rejected(rejected: DataFrame, path: str) -> None:
+    """Keep the rejected files with their reasons as a table, and say where it is."""
+    rejected.write.mode("append").parquet(path)
+    n = rejected.sparkSession.read.parquet(path).count()
+    print(f"{n} rejected files listed with reasons in {path}")
 
 
 def loaded_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivered export into a new day-partitioned log table; list rejected files."""
     folder = workspace.fresh_folder(spark, "log_table")
     table, rejected_path = f"{folder}/logs", f"{folder}/rejected"
-    rejected = csv_exports.load_csv_exports(_files(spark, data_dir), table, rejected_path)
-    _print_rejected(rejected)
+    csv_exports.load_csv_exports(_files(spark, data_dir), table, rejected_path)
+    n = spark.read.parquet(rejected_path).count()
+    print(f"{n} rejected files listed with reasons in {rejected_path}")
     return spark.read.parquet(table).select(*LOADER_NAMES, "source_file")
 
 
@@ -37,7 +40,7 @@ def log_folder_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     files = _files(spark, data_dir)
     taken = files.where(csv_exports.name_matches_log_files(F.col("file_name")))
     rows, rejected = csv_exports.parse_exports(taken)
-    _print_rejected(rejected)
+    _report_rejected(rejected, workspace.fresh_folder(spark, "rejected_files"))
     return rows
 
 
