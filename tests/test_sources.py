@@ -131,3 +131,32 @@ def test_canonical_table_prunes_days(spark, sf0001, scratch_dir):
     recent = filter_recent(stored)
     assert "PartitionFilters: [isnotnull(log_date" in recent._jdf.queryExecution().executedPlan().toString()
     assert recent.exceptAll(filter_recent(logs)).count() == 0
+
+
+def test_generated_rows_survive_export_and_reload(spark, scratch_dir):
+    """Made-up rows full of separators, quotes, line breaks, spaces and Polish letters."""
+    import random
+
+    from trafficlens.schema import LOADER_SCHEMA
+
+    rnd = random.Random(20260302)
+    alphabet = list('abcXYZ019 ,"\'\r\nąęłńóśźżĄĘŁŃÓŚŹŻ\t;|') + ["", " "]
+
+    def text():
+        if rnd.random() < 0.15:
+            return None
+        return "".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))) or None
+
+    def number():
+        return None if rnd.random() < 0.15 else rnd.randint(-(2**40), 2**40)
+
+    rows = [
+        tuple(number() if f.dataType.simpleString() == "bigint" else text() for f in LOADER_SCHEMA.fields)
+        for _ in range(300)
+    ]
+    df = spark.createDataFrame(rows, LOADER_SCHEMA)
+    out = os.path.join(scratch_dir, "export")
+    csv_exports.export_logs_csv(df, out, max_records_per_file=40)
+    back, rejected = csv_exports.parse_exports(csv_exports.read_export_folder(spark, out, glob="*.csv"))
+    assert rejected.count() == 0
+    assert _multiset_equal(back.select(*LOADER_NAMES), empty_to_null(df))
