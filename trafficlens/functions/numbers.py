@@ -85,48 +85,37 @@ def format_count(x: Column) -> Column:
     return F.coalesce(F.replace(F.format_number(x, 0), F.lit(","), F.lit(" ")), F.lit("None"))
 
 
-def _digits_and_exponent(text: Column) -> tuple[Column, Column]:
-    """Significant digits (no sign, no trailing zeros) and decimal exponent of a number's text.
+def _let(value: Column, body) -> Column:
+    """Evaluate `body` with `value` bound once: `body` reads a lambda variable, not a copy of `value`."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _digits_and_exponent(text: Column) -> Column:
+    """Struct (d, e): significant digits (no sign, no trailing zeros) and decimal exponent of a number's text.
 
     Accepts the JVM's forms: positional (`681458.651`, `0.00123`) and exponent
     (`1.23456789E7`, `6.995945956269514e+16`).
     """
-    t = F.regexp_replace(F.lower(text), "^-", "")
-    mantissa = F.substring_index(t, "e", 1)
-    has_exp = t.contains("e")
-    exp_part = F.when(has_exp, F.substring_index(t, "e", -1).cast("int")).otherwise(F.lit(0))
-    int_part = F.substring_index(mantissa, ".", 1)
-    frac_part = F.when(mantissa.contains("."), F.substring_index(mantissa, ".", -1)).otherwise(F.lit(""))
-    all_digits = F.concat(int_part, frac_part)
-    lead = F.length(all_digits) - F.length(F.regexp_replace(all_digits, "^0+", ""))
-    digits = F.regexp_replace(F.regexp_replace(all_digits, "^0+", ""), "0+$", "")
-    exponent = exp_part + F.length(int_part) - F.lit(1) - lead
-    return digits, exponent
 
+    def split(t: Column) -> Column:
+        mantissa = F.substring_index(t, "e", 1)
+        exp_part = F.when(t.contains("e"), F.substring_index(t, "e", -1).cast("int")).otherwise(F.lit(0))
+        int_part = F.substring_index(mantissa, ".", 1)
+        frac_part = F.when(mantissa.contains("."), F.substring_index(mantissa, ".", -1)).otherwise(F.lit(""))
+        return F.struct(F.concat(int_part, frac_part).alias("all"), (exp_part + F.length(int_part) - F.lit(1)).alias("e0"))
 
-def python_float_text(x: Column) -> Column:
-    """A double as Python prints it: shortest round-trip digits, positional from 1e-4 to below 1e16.
+    def trim(p: Column) -> Column:
+        all_digits = p.getField("all")
+        significant = F.regexp_replace(all_digits, "^0+", "")
+        lead = F.length(all_digits) - F.length(significant)
+        return F.struct(F.regexp_replace(significant, "0+$", "").alias("d"), (p.getField("e0") - lead).alias("e"))
 
-    The JVM prints exponent form outside [1e-3, 1e7) (`1.23456789E7`) and,
-    before Java 19, sometimes more digits than needed. The shortest of
-    the JVM digits and the correctly rounded 15- to 17-digit forms that read
-    back as the same double is laid out as Python does (`12345678.9`,
-    `1.5e+16`, `2e-05`). This matches Python for magnitudes below 1e16, the
-    range of times and sizes in reports; above it, where several 17-digit
-    texts read back as the same double, the last digit may differ.
-    """
-    d = x.cast("double")
-    jvm = d.cast("string")
-    candidates = [_digits_and_exponent(jvm)]
-    for p in (17, 16, 15):
-        text = F.format_string(f"%.{p - 1}e", d)
-        ok = text.try_cast("double") == d
-        dg, ex = _digits_and_exponent(text)
-        candidates.append((F.when(ok, dg), F.when(ok, ex)))
-    digits, exp = candidates[0]
-    for dg, ex in candidates[1:]:
-        better = dg.isNotNull() & (F.length(dg) < F.length(digits))
-        digits, exp = F.when(better, dg).otherwise(digits), F.when(better, ex).otherwise(exp)
+    return _let(_let(F.regexp_replace(F.lower(text), "^-", ""), split), trim)
+
+
+def _python_layout(c: Column) -> Column:
+    """Python's layout of digits `d` and exponent `e`: positional from 1e-4 to below 1e16."""
+    digits, exp = c.getField("d"), c.getField("e")
     n = F.length(digits)
     point = exp + F.lit(1)
     positional = (
@@ -139,6 +128,38 @@ def python_float_text(x: Column) -> Column:
     sci_exp = F.concat(
         F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.when(F.abs(exp) < 10, F.concat(F.lit("0"), magnitude)).otherwise(magnitude)
     )
-    body = F.when((exp >= -4) & (exp < 16), positional).otherwise(F.concat(sci_mantissa, F.lit("e"), sci_exp))
-    signed = F.concat(F.when(jvm.startswith("-"), F.lit("-")).otherwise(F.lit("")), body)
-    return F.when(d.isNull(), F.lit(None).cast("string")).when(d == 0, jvm).otherwise(signed)
+    return F.when((exp >= -4) & (exp < 16), positional).otherwise(F.concat(sci_mantissa, F.lit("e"), sci_exp))
+
+
+def _significant_digits(text: Column) -> Column:
+    """How many significant digits a number's text holds (leading and trailing zeros not counted)."""
+    mantissa = F.substring_index(F.lower(text), "e", 1)
+    return F.length(F.regexp_replace(F.regexp_replace(mantissa, "[^0-9]", ""), "^0+|0+$", ""))
+
+
+def python_float_text(x: Column) -> Column:
+    """A double as Python prints it: shortest round-trip digits, positional from 1e-4 to below 1e16.
+
+    The JVM prints exponent form outside [1e-3, 1e7) (`1.23456789E7`) and,
+    before Java 19, sometimes more digits than needed. The shortest of the JVM
+    text and the correctly rounded 15- to 17-digit forms that read back as the
+    same double is laid out as Python does (`12345678.9`, `1.5e+16`, `2e-05`).
+    This matches Python for magnitudes below 1e16, the range of times and sizes
+    in reports; above it, where several 17-digit texts read back as the same
+    double, the last digit may differ.
+    """
+
+    def render(d: Column) -> Column:
+        jvm = d.cast("string")
+        texts = [jvm]
+        for p in (17, 16, 15):
+            text = F.format_string(f"%.{p - 1}e", d)
+            texts.append(F.when(text.try_cast("double") == d, text))
+        counts = [_significant_digits(t) for t in texts]
+        fewest = F.least(*counts)
+        best = F.coalesce(*[F.when(c == fewest, t) for t, c in zip(texts, counts)])
+        laid_out = _let(_let(best, _digits_and_exponent), _python_layout)
+        signed = F.concat(F.when(jvm.startswith("-"), F.lit("-")).otherwise(F.lit("")), laid_out)
+        return F.when(d.isNull(), F.lit(None).cast("string")).when(d == 0, jvm).otherwise(signed)
+
+    return _let(x.cast("double"), render)
