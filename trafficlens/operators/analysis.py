@@ -257,25 +257,28 @@ def derive_insights(
     )
 
 
-def derive_recommendations(insights: DataFrame) -> DataFrame:
-    """One prioritised action per insight.
-
-    Priority equals impact, except that a high-impact security risk is
-    critical. The actions and their rank come from a short literal table, so
-    the lookup is a map expression, not a join.
-    """
+def recommendation_columns() -> list[Column]:
+    """priority, action and action_rank of a finding row (category and impact columns)."""
     actions = F.create_map(*[x for c, _, a in INSIGHT_RULES for x in (F.lit(c), F.lit(a))])
     ranks = F.create_map(*[x for i, (c, _, _) in enumerate(INSIGHT_RULES) for x in (F.lit(c), F.lit(i + 1))])
     priority = F.when((F.col("category") == "security_risk") & (F.col("impact") == "high"), F.lit("critical")).otherwise(
         F.col("impact")
     )
-    return insights.select(
-        "scope",
-        "category",
+    return [
         priority.alias("priority"),
         actions[F.col("category")].alias("action"),
         ranks[F.col("category")].cast("int").alias("action_rank"),
-    )
+    ]
+
+
+def derive_recommendations(insights: DataFrame) -> DataFrame:
+    """One prioritised action per insight.
+
+    Priority equals impact, except that a high-impact security risk is
+    critical. The actions and their rank come from a short literal table, so
+    the lookup is a map expression, not a join.
+    """
+    return insights.select("scope", "category", *recommendation_columns())
 
 
 def assemble_analysis(logs: DataFrame, scope: str = "srcname", thresholds: dict[str, float] | None = None) -> DataFrame:

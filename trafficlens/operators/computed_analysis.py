@@ -77,13 +77,16 @@ def _finding_description(category: Column, measure: Column, threshold: Column) -
 def computed_analyses(logs: DataFrame, scope: str = "srcname", max_trends: int = 5, generated_at: str | None = None) -> DataFrame:
     """One row per non-NULL scope: (scope, analysis) with `analysis` in the stored-answer layout."""
     logs = logs.where(F.col(scope).isNotNull())
-    stats = usage.summarize_statistics(logs, by=scope)
+    stats = usage.summarize_statistics(logs, by=scope, with_completeness=True)
     insights = analysis.derive_insights(logs, scope=scope)
-    recs = analysis.derive_recommendations(insights)
     trends = analysis.detect_trends(logs, scope=scope)
 
     order = F.array_position(F.array(*[F.lit(c) for c, _, _ in INSIGHT_RULES]), F.col("category"))
-    insight_items = insights.select(
+    effort = F.create_map(*[x for c, (e, _) in ACTION_DETAILS.items() for x in (F.lit(c), F.lit(e))])
+    measures = F.create_map(*[x for c, (_, m) in ACTION_DETAILS.items() for x in (F.lit(c), F.array(*map(F.lit, m)))])
+    # Findings and their recommendations come from the same rows, so one
+    # aggregation per scope gathers both lists.
+    findings = insights.select("*", *analysis.recommendation_columns()).select(
         "scope",
         F.struct(
             order.alias("o"),
@@ -96,12 +99,6 @@ def computed_analyses(logs: DataFrame, scope: str = "srcname", max_trends: int =
                 F.create_map(F.lit("measure"), F.col("measure").cast("string"), F.lit("threshold"), F.col("threshold").cast("string")).alias("supporting_data"),
             ).alias("item"),
         ).alias("x"),
-    ).groupBy("scope").agg(_ordered_items(F.collect_list("x")).alias("insights"))
-
-    effort = F.create_map(*[x for c, (e, _) in ACTION_DETAILS.items() for x in (F.lit(c), F.lit(e))])
-    measures = F.create_map(*[x for c, (_, m) in ACTION_DETAILS.items() for x in (F.lit(c), F.array(*map(F.lit, m)))])
-    rec_items = recs.select(
-        "scope",
         F.struct(
             F.col("action_rank").alias("o"),
             F.struct(
@@ -112,8 +109,11 @@ def computed_analyses(logs: DataFrame, scope: str = "srcname", max_trends: int =
                 effort[F.col("category")].alias("implementation_effort"),
                 measures[F.col("category")].alias("success_metrics"),
             ).alias("item"),
-        ).alias("x"),
-    ).groupBy("scope").agg(_ordered_items(F.collect_list("x")).alias("recommendations"))
+        ).alias("y"),
+    )
+    finding_items = findings.groupBy("scope").agg(
+        _ordered_items(F.collect_list("x")).alias("insights"), _ordered_items(F.collect_list("y")).alias("recommendations")
+    )
 
     strength = Window.partitionBy("scope").orderBy(F.abs(F.col("magnitude")).desc_nulls_last(), F.col("key").asc_nulls_last())
     strongest = trends.withColumn("_r", F.row_number().over(strength)).where(F.col("_r") <= max_trends)
@@ -144,20 +144,14 @@ def computed_analyses(logs: DataFrame, scope: str = "srcname", max_trends: int =
         ).alias("key_metrics"),
         F.col("data_quality_score"),
     )
-    completeness = logs.groupBy(F.col(scope).alias("scope")).agg((F.count("ts") / F.count(F.lit(1))).alias("data_completeness"))
-    out = (
-        stats.join(insight_items, "scope", "left")
-        .join(rec_items, "scope", "left")
-        .join(trend_items, "scope", "left")
-        .join(completeness, "scope", "left")
-    )
+    out = stats.join(finding_items, "scope", "left").join(trend_items, "scope", "left")
     empty = F.array()
     confidence = F.when(F.col("total_records") >= 50, "high").when(F.col("total_records") >= 20, "medium").otherwise("low")
     doc = F.struct(
-        F.coalesce(F.col("insights"), empty.cast(insight_items.schema["insights"].dataType)).alias("insights"),
+        F.coalesce(F.col("insights"), empty.cast(finding_items.schema["insights"].dataType)).alias("insights"),
         F.coalesce(F.col("trends"), empty.cast(trend_items.schema["trends"].dataType)).alias("trends"),
         statistics.alias("statistics"),
-        F.coalesce(F.col("recommendations"), empty.cast(rec_items.schema["recommendations"].dataType)).alias("recommendations"),
+        F.coalesce(F.col("recommendations"), empty.cast(finding_items.schema["recommendations"].dataType)).alias("recommendations"),
         confidence.alias("confidence_overall"),
         F.lit(0.0).alias("processing_time_ms"),
         F.col("data_completeness"),

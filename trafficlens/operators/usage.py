@@ -243,11 +243,12 @@ def productivity_by_user(logs: DataFrame, start: int = 9, end: int = 17) -> Data
     )
 
 
-def summarize_statistics(logs: DataFrame, by: str = "srcname") -> DataFrame:
+def summarize_statistics(logs: DataFrame, by: str = "srcname", with_completeness: bool = False) -> DataFrame:
     """Per scope: record count, time range, key metrics and a data quality score.
 
     The quality score is the share of non-NULL cells among the six columns that
-    every analysis reads.
+    every analysis reads; `with_completeness` adds the share of rows with a
+    valid timestamp.
     """
     quality_cols = ["ts", "srcname", "app", "duration_ms", "bytes_sent", "bytes_received"]
     filled = sum((F.count(c) for c in quality_cols[1:]), F.count(quality_cols[0]))
@@ -261,8 +262,12 @@ def summarize_statistics(logs: DataFrame, by: str = "srcname") -> DataFrame:
         F.countDistinct("srcname").alias("unique_users"),
         F.countDistinct("app").alias("unique_apps"),
         filled.alias("_filled"),
+        F.count("ts").alias("_with_ts"),
     )
-    return agg.withColumn("data_quality_score", F.col("_filled") / (F.col("total_records") * F.lit(6.0))).drop("_filled")
+    out = agg.withColumn("data_quality_score", F.col("_filled") / (F.col("total_records") * F.lit(6.0)))
+    if with_completeness:
+        out = out.withColumn("data_completeness", F.col("_with_ts") / F.col("total_records"))
+    return out.drop("_filled", "_with_ts")
 
 
 def dataset_stats(logs: DataFrame) -> DataFrame:
