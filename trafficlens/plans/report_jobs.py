@@ -60,8 +60,12 @@ def user_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = tables.canonical_traffic(spark, data_dir)
     latest = logs.agg(F.date_format(F.max("ts"), "yyyy-MM-dd HH:mm:ss")).scalar()
     analyses = computed_analysis.computed_analyses(logs)
-    doc = F.parse_json(F.to_json(F.col("analysis")))
-    rendered = analyses.select(
-        F.col("scope").alias("srcname"), F.to_json("analysis").alias("analysis_json"), reports.report_markdown(doc, latest).alias("report")
+    # The analysis becomes a VARIANT once, in its own projection, so every
+    # section of the report reads that column instead of converting again.
+    docs = analyses.select(
+        F.col("scope").alias("srcname"),
+        F.to_json("analysis").alias("analysis_json"),
+        F.parse_json(F.to_json("analysis")).alias("doc"),
     )
+    rendered = docs.select("srcname", "analysis_json", reports.report_markdown(F.col("doc"), latest).alias("report"))
     return write_reports(rendered, workspace.fresh_folder(spark, "user_reports"))
