@@ -21,7 +21,7 @@ def parse_log_timestamp(text: Column) -> Column:
 
 
 def duckdb_log_timestamp(text_sql: str) -> str:
-    """The same rule as DuckDB SQL, for the reference queries."""
+    """The same rule as DuckDB SQL, for the test queries that check the Spark results."""
     pattern = LOG_TIMESTAMP_PATTERN.strip("^$")
     return (
         f"CASE WHEN regexp_full_match({text_sql}, '{pattern}') "
