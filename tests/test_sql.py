@@ -77,3 +77,9 @@ def test_overlap_count_equals_brute_force_on_built_rows(spark):
         p += sum(1 for (v, s2, e2) in sessions[i + 1:] if v == u and s < e2 and s2 < e)
         want[u] = (n + 1, p)
     assert got == want
+
+
+def test_run_sql_binds_named_parameters(spark, sf0001):
+    logs = tables.canonical_traffic(spark, sf0001)
+    out = sql.run_sql(logs, "SELECT COUNT(*) AS n FROM logs WHERE app = :app", {"app": "Facebook"})
+    assert out.collect()[0].n == logs.where("app = 'Facebook'").count()
