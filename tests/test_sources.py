@@ -160,3 +160,15 @@ def test_generated_rows_survive_export_and_reload(spark, scratch_dir):
     back, rejected = csv_exports.parse_exports(csv_exports.read_export_folder(spark, out, glob="*.csv"))
     assert rejected.count() == 0
     assert _multiset_equal(back.select(*LOADER_NAMES), empty_to_null(df))
+
+
+def test_read_logs_csv_takes_files_and_globs(spark, scratch_dir):
+    # Made-up export files in two layouts.
+    a, b = os.path.join(scratch_dir, "one.csv"), os.path.join(scratch_dir, "two.csv")
+    with open(a, "w", encoding="utf-8") as f:
+        f.write("app,duration\nFacebook,5\n")
+    with open(b, "w", encoding="utf-8") as f:
+        f.write("duration,app,srcname\n7,YouTube,host\n")
+    rows, rejected = csv_exports.read_logs_csv(spark, [a, os.path.join(scratch_dir, "t*.csv")])
+    assert sorted((r.app, r.duration, r.srcname) for r in rows.collect()) == [("Facebook", 5, None), ("YouTube", 7, "host")]
+    assert rejected.count() == 0

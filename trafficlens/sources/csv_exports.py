@@ -133,6 +133,18 @@ def read_export_folder(spark: SparkSession, folder: str, glob: str | None = None
     return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
 
 
+def read_logs_csv(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows and rejected files of CSV exports at the given files, folders or globs.
+
+    Each file is read whole and bound to the loader layout by its own header,
+    so files of different layouts load together in one parallel read.
+    """
+    targets = [paths] if isinstance(paths, str) else list(paths)
+    df = spark.read.format("text").option("wholetext", "true").load(targets)
+    files = df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
+    return parse_exports(files)
+
+
 # Names of log export files: `logi` in any letter case, ending exactly `.csv`.
 LOG_FILE_GLOB = "*[lL][oO][gG][iI]*.csv"
 
