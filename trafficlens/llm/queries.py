@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm import decontamination, line_dedup, mixing, personal_data, quality_rules, simhash, token_counts, toxicity, web_archives
+from trafficlens.llm import decontamination, line_dedup, main_text, mixing, personal_data, quality_rules, simhash, token_counts, toxicity, web_archives
 from trafficlens.llm.storage import stored
 from trafficlens.tables import read_table
 from trafficlens.workspace import fresh_folder
@@ -70,3 +70,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "web-archives")
     packages = stored(web_archives.write_packages(read_table(spark, data_dir, "pages"), folder), "web-archive-list")
     return web_archives.read_packages(spark, packages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page and its length."""
+    pages = read_table(spark, data_dir, "pages")
+    text = main_text.extract_main_text("html", main_text.train(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
