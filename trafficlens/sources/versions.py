@@ -19,23 +19,24 @@ def new_version_path(table_path: str) -> str:
     return f"{table_path.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _list_versions(spark: SparkSession, table_path: str) -> list[str]:
+def complete_folders(spark: SparkSession, parent: str, prefix: str, marked: bool = True) -> list[str]:
+    """Sorted paths of the folders in `parent` whose names begin with `prefix`; with `marked`, only those whose write finished."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path)
+    path = jvm.org.apache.hadoop.fs.Path(parent)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
     names = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if status.isDirectory() and name.startswith(prefix) and (not marked or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             names.append(name)
-    return sorted(names)
+    return [f"{parent.rstrip('/')}/{name}" for name in sorted(names)]
 
 
 def latest_version(spark: SparkSession, table_path: str) -> DataFrame:
     """The newest complete version of a versioned table."""
-    versions = _list_versions(spark, table_path)
+    versions = complete_folders(spark, table_path, "version=")
     if not versions:
         raise FileNotFoundError(f"no complete version under {table_path}")
-    return spark.read.parquet(f"{table_path.rstrip('/')}/{versions[-1]}")
+    return spark.read.parquet(versions[-1])

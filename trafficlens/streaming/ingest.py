@@ -18,10 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 from trafficlens.operators.normalize import normalize_traffic
 from trafficlens.sources.csv_exports import parse_exports
 
+# Files may be moved in with old modification times. By default a file stream
+# skips any that are a week older than the newest; this keeps them.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def arriving_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of (file_name, content), one row per new file in the landing folder."""
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.format("text").option("wholetext", "true").options(**ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.load(landing_dir)

@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,11 +25,13 @@ from trafficlens.operators.filters import in_working_hours, is_social
 from trafficlens.operators.normalize import normalize_traffic
 from trafficlens.operators.ranking import top_k
 from trafficlens.schema import LOADER_SCHEMA
+from trafficlens.sources.versions import complete_folders
+from trafficlens.streaming.ingest import ANY_FILE_AGE
 
 
 def log_row_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw traffic rows arriving as Parquet files in `source_dir`, normalised (durations in seconds)."""
-    reader = spark.readStream.schema(LOADER_SCHEMA)
+    reader = spark.readStream.schema(LOADER_SCHEMA).options(**ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return normalize_traffic(reader.parquet(source_dir))
@@ -51,13 +53,14 @@ def _start(updates: DataFrame, state_dir: str, checkpoint_dir: str, available_no
 
 def latest_snapshot(spark: SparkSession, state_dir: str, keys: list[str]) -> DataFrame:
     """Each key's row from the latest batch that changed it."""
-    snaps = spark.read.parquet(state_dir)
-    # One attempt per batch: a tiny table (one row per batch) that the
-    # snapshots semi-join, so no batch is gathered into a single task.
-    chosen = snaps.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    snaps = snaps.join(chosen, on=["batch", "attempt"], how="left_semi")
-    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col("batch").desc())
-    return snaps.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch", "attempt")
+    # One finished attempt per batch; one that broke off has no success mark.
+    chosen = [attempts[0] for batch in complete_folders(spark, state_dir, "batch=", marked=False) if (attempts := complete_folders(spark, batch, "attempt="))]
+    if not chosen:
+        raise FileNotFoundError(f"no finished batch under {state_dir}")
+    snaps = spark.read.option("basePath", state_dir).parquet(*chosen).drop("attempt")
+    values = [c for c in snaps.columns if c not in (*keys, "batch")]
+    latest = snaps.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+    return latest.select(*keys, "latest.*")
 
 
 # Top apps -------------------------------------------------------------------
