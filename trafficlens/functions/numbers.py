@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trafficlens.catalog import BYTE_UNITS, DURATION_UNITS_PL
 
 # Whole numbers as text, optionally signed and with a zero fraction ("12.0").
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
 
 
 def loose_bigint(text: Column) -> Column:

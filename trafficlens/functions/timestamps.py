@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A stored timestamp is valid only in this exact shape: ISO date, a space, a
 # 24-hour time, and an optional fraction of one to six digits.
-LOG_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+LOG_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def parse_log_timestamp(text: Column) -> Column:
@@ -22,7 +22,7 @@ def parse_log_timestamp(text: Column) -> Column:
 
 def duckdb_log_timestamp(text_sql: str) -> str:
     """The same rule as DuckDB SQL, for the test queries that check the Spark results."""
-    pattern = LOG_TIMESTAMP_PATTERN.strip("^$")
+    pattern = LOG_TIMESTAMP_PATTERN.removeprefix("^").removesuffix(r"\z")
     return (
         f"CASE WHEN regexp_full_match({text_sql}, '{pattern}') "
         f"THEN TRY_CAST({text_sql} AS TIMESTAMP) END"

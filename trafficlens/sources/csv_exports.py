@@ -26,10 +26,12 @@ from trafficlens.functions.timestamps import parse_log_timestamp
 from trafficlens.schema import LOADER_COLUMNS, LOADER_NAMES
 from trafficlens.sources.versions import latest_version, new_version_path
 
-# One CSV record: unquoted text without quotes or line ends, or quoted sections
-# (doubled quotes inside), repeated. Possessive quantifiers keep the JVM regex
-# engine from backtracking and from deep recursion on long fields.
-RECORD_PATTERN = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
+# One CSV record: fields with commas between. A quote opens a section (with
+# doubled quotes and line ends inside) only at the start of a field; elsewhere it
+# is plain text. Possessive quantifiers keep the JVM regex engine from
+# backtracking and from deep recursion on long fields.
+_FIELD = r'(?:"(?:[^"]++|"")*+"[^,\r\n]*+|[^,\r\n]*+)'
+RECORD_PATTERN = rf'(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+'
 # One field after its comma: quoted, or plain up to the next comma. Records get a
 # leading comma, so every match consumes at least one character and an empty
 # first field cannot make the matcher skip the comma that follows it.
@@ -165,7 +167,7 @@ def replace_logs(rows: DataFrame, table_path: str) -> str:
     return path
 
 
-def export_logs_csv(df: DataFrame, path: str, max_records_per_file: int = 50_000) -> None:
+def export_logs_csv(df: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
     """Write log rows as CSV files with a header that the export parser reads back unchanged.
 
     Fields with commas, quotes or line breaks are quoted with doubled quotes,

@@ -43,6 +43,12 @@ def _open_read_only(path: str) -> sqlite3.Connection:
 
 
 def _as_int(v):
+    """A whole number that fits 64 bits, also from text; anything else is None."""
+    n = _whole(v)
+    return n if n is not None and -(1 << 63) <= n < 1 << 63 else None
+
+
+def _whole(v):
     if v is None or isinstance(v, bool):
         return None
     if isinstance(v, int):
@@ -50,7 +56,7 @@ def _as_int(v):
     if isinstance(v, float):
         return int(v) if v.is_integer() else None
     text = v.decode("utf-8", "replace") if isinstance(v, bytes) else str(v)
-    return int(text.split(".")[0]) if _WHOLE.fullmatch(text) else None
+    return int(text.split(".")[0]) if len(text) < 100 and _WHOLE.fullmatch(text) else None
 
 
 def _as_text(v):
