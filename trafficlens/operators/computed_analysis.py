@@ -4,7 +4,7 @@ The statistics, findings, trends and recommendations of `analysis` are put
 together per scope as one nested row with the sections of a stored answer
 (`insights`, `trends`, `statistics`, `recommendations`, overall confidence,
 completeness). Every collected list is bounded: at most one finding per rule,
-one recommendation per finding, and the `max_trends` strongest trends.
+one recommendation per finding, and one trend per app, strongest first.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def _finding_description(category: Column, measure: Column, threshold: Column) -
     return expr
 
 
-def computed_analyses(logs: DataFrame, scope: str = "srcname", max_trends: int = 5, generated_at: str | None = None) -> DataFrame:
+def computed_analyses(logs: DataFrame, scope: str = "srcname", generated_at: str | None = None) -> DataFrame:
     """One row per non-NULL scope: (scope, analysis) with `analysis` in the stored-answer layout."""
     logs = logs.where(F.col(scope).isNotNull())
     stats = usage.summarize_statistics(logs, by=scope, with_completeness=True)
@@ -116,8 +116,7 @@ def computed_analyses(logs: DataFrame, scope: str = "srcname", max_trends: int =
     )
 
     strength = Window.partitionBy("scope").orderBy(F.abs(F.col("magnitude")).desc_nulls_last(), F.col("key").asc_nulls_last())
-    strongest = trends.withColumn("_r", F.row_number().over(strength)).where(F.col("_r") <= max_trends)
-    trend_items = strongest.select(
+    trend_items = trends.withColumn("_r", F.row_number().over(strength)).select(
         "scope",
         F.struct(
             F.col("_r").alias("o"),
@@ -153,7 +152,6 @@ def computed_analyses(logs: DataFrame, scope: str = "srcname", max_trends: int =
         statistics.alias("statistics"),
         F.coalesce(F.col("recommendations"), empty.cast(finding_items.schema["recommendations"].dataType)).alias("recommendations"),
         confidence.alias("confidence_overall"),
-        F.lit(0.0).alias("processing_time_ms"),
         F.col("data_completeness"),
         F.lit(generated_at).cast("string").alias("analysis_timestamp"),
     )

@@ -191,14 +191,14 @@ def recommendations_markdown(doc: Column) -> Column:
 
 
 def supporting_data_markdown(doc: Column) -> Column:
-    """Record count, date range, quality and completeness, timing, then the formatted key metrics."""
+    """Record count, date range, quality and completeness, timing if it was measured, then the formatted key metrics."""
     stats = J.field(doc, "statistics")
     total = F.coalesce(F.try_variant_get(stats, "$.total_records", "bigint"), F.lit(0))
     start = F.try_variant_get(stats, "$.date_range.start", "string")
     end = F.try_variant_get(stats, "$.date_range.end", "string")
     quality = F.coalesce(F.try_variant_get(stats, "$.data_quality_score", "double"), F.lit(0.0))
     complete = F.coalesce(F.try_variant_get(doc, "$.data_completeness", "double"), F.lit(0.0))
-    timing = F.coalesce(F.try_variant_get(doc, "$.processing_time_ms", "double"), F.lit(0.0))
+    timing = F.try_variant_get(doc, "$.processing_time_ms", "double")
     km = F.coalesce(
         F.when(J.kind(stats).startswith("OBJECT"), F.try_variant_get(stats, "$.key_metrics", "map<string,variant>")),
         F.create_map().cast("map<string,variant>"),
@@ -213,7 +213,7 @@ def supporting_data_markdown(doc: Column) -> Column:
         F.when(start.isNotNull() & end.isNotNull() & (start != "") & (end != ""), F.concat(F.lit("- Zakres dat: "), start, F.lit(" – "), end)),
         F.concat(F.lit("- Jakość danych: "), format_decimal(quality * 100, 1), F.lit("%")),
         F.concat(F.lit("- Kompletność analizy: "), format_decimal(complete * 100, 1), F.lit("%")),
-        F.concat(F.lit("- Czas przetwarzania: "), format_decimal(timing, 0), F.lit(" ms")),
+        F.when(timing.isNotNull(), F.concat(F.lit("- Czas przetwarzania: "), format_decimal(timing, 0), F.lit(" ms"))),
     )
     metrics = F.when(F.size(metric_lines) > 0, F.concat(F.lit("\n\n### Kluczowe metryki\n\n"), F.array_join(metric_lines, "\n")))
     return F.concat(F.lit("## Dane źródłowe\n\n"), lines, F.coalesce(metrics, F.lit("")))

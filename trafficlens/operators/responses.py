@@ -91,6 +91,41 @@ def _items(df: DataFrame, section: str, id_col: str) -> DataFrame:
     return parsed.select(F.col(id_col), F.posexplode(items).alias("position", "item"))
 
 
+def _has_exactly(item: Column, fields: tuple[str, ...]) -> Column:
+    """Whether the item is an object with just these keys."""
+    return F.coalesce(F.array_sort(J.object_keys(item)) == F.array_sort(F.array(*map(F.lit, fields))), F.lit(False))
+
+
+def flatten_trends(df: DataFrame, id_col: str = "response_id") -> DataFrame:
+    """Trends as typed rows with their position; item_ok when exactly the five fields are there."""
+    item = F.col("item")
+    magnitude = J.field(item, "magnitude")
+    number = F.when(J.kind(magnitude).rlike("^(BIGINT|DOUBLE|DECIMAL|FLOAT)"), F.try_variant_get(magnitude, "$", "double"))
+    return _items(df, "trends", id_col).select(
+        F.col(id_col),
+        F.col("position").cast("int"),
+        *[J.text_field(item, f).alias(f) for f in ("metric", "direction")],
+        number.alias("magnitude"),
+        *[J.text_field(item, f).alias(f) for f in ("time_period", "significance")],
+        _has_exactly(item, ("metric", "direction", "magnitude", "time_period", "significance")).alias("item_ok"),
+    )
+
+
+def flatten_recommendations(df: DataFrame, id_col: str = "response_id") -> DataFrame:
+    """Recommendations as typed rows with their position; item_ok when exactly the six fields are there."""
+    item = F.col("item")
+    texts = ("priority", "title", "description", "estimated_impact", "implementation_effort")
+    metrics = J.list_field(item, "success_metrics")
+    only_text = F.forall(metrics, lambda m: F.coalesce(J.kind(m) == "STRING", F.lit(False)))
+    return _items(df, "recommendations", id_col).select(
+        F.col(id_col),
+        F.col("position").cast("int"),
+        *[J.text_field(item, f).alias(f) for f in texts],
+        F.when(only_text, F.transform(metrics, lambda m: F.try_variant_get(m, "$", "string"))).alias("success_metrics"),
+        _has_exactly(item, (*texts, "success_metrics")).alias("item_ok"),
+    )
+
+
 def flatten_analysis(df: DataFrame, id_col: str = "response_id") -> DataFrame:
     """Insights as typed rows with their position; item_ok when exactly the six fields are there."""
     items = _items(df, "insights", id_col)

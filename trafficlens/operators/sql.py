@@ -90,16 +90,12 @@ SELECT d.srcname, d.log_date FROM days d
 WHERE NOT EXISTS (SELECT 1 FROM risky r WHERE r.srcname = d.srcname AND r.log_date = d.log_date)
 """
 
-# Overlapping session pairs per user, counted without forming the pairs.
-# A session i = [s_i, e_i). Ordering a user's sessions by start, the pairs that
-# overlap i from later starts are the starts in [s_i, e_i), so
-#   pairs = sum_i (#starts < e_i - #starts < s_i - 1) - (pairs with equal starts),
-# where equal starts were counted from both sides. "#starts < t" is a prefix
-# count: whole hour buckets before t (a running sum over the small per-user
-# bucket table) plus starts earlier in t's own bucket (a running count within
-# the user-hour). Each session gives three points (its start, and two query
-# points at its end and start) in one pass over the logs. Work is spread over
-# (user, hour), so a user holding a large share of rows is split across tasks.
+# Overlapping session pairs per user, counted without forming the pairs. The logs
+# are first reduced to one row per user and instant, with the sessions that start
+# and end there. A session that starts overlaps all that are open at that instant
+# (earlier starts less ends so far) and the others that start with it. The open
+# sessions are a running sum within a bucket of time, plus the sum of all buckets
+# before, so a user with a large share of the rows is split across tasks.
 OVERLAPPING_SESSIONS_QUERY = """
 WITH sessions AS (
   SELECT srcname,
@@ -107,30 +103,27 @@ WITH sessions AS (
          duration_ms * 1000 AS len
   FROM logs
   WHERE srcname IS NOT NULL AND ts IS NOT NULL AND duration_ms > 0
-), points AS (
-  SELECT srcname, t, is_start, weight, t DIV :bucket_micros AS bucket
+), instants AS (
+  SELECT srcname, t, t DIV :bucket_micros AS bucket, SUM(starts) AS starts, SUM(ends) AS ends
   FROM (
     SELECT srcname, inline(array(
-      named_struct('t', s, 'is_start', 1, 'weight', 0),
-      named_struct('t', s + len, 'is_start', 0, 'weight', 1),
-      named_struct('t', s, 'is_start', 0, 'weight', -1)))
+      named_struct('t', s, 'starts', 1L, 'ends', 0L),
+      named_struct('t', s + len, 'starts', 0L, 'ends', 1L)))
     FROM sessions)
+  GROUP BY srcname, t
 ), buckets AS (
   SELECT srcname, bucket,
-         COALESCE(SUM(SUM(is_start)) OVER (PARTITION BY srcname ORDER BY bucket
-                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS starts_before
-  FROM points GROUP BY srcname, bucket
+         COALESCE(SUM(SUM(starts - ends)) OVER (PARTITION BY srcname ORDER BY bucket
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS open_before
+  FROM instants GROUP BY srcname, bucket
 ), counted AS (
-  SELECT p.srcname, p.weight, p.is_start,
-         b.starts_before + COALESCE(SUM(p.is_start) OVER (
-           PARTITION BY p.srcname, p.bucket ORDER BY p.t, p.is_start
-           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS starts_below,
-         CASE WHEN p.is_start = 1
-              THEN COUNT(*) OVER (PARTITION BY p.srcname, p.bucket, p.t, p.is_start) - 1 ELSE 0 END AS same_start
-  FROM points p JOIN buckets b ON p.srcname = b.srcname AND p.bucket = b.bucket
+  SELECT i.srcname, i.starts,
+         b.open_before - i.ends + COALESCE(SUM(i.starts - i.ends) OVER (
+           PARTITION BY i.srcname, i.bucket ORDER BY i.t
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS open
+  FROM instants i JOIN buckets b ON i.srcname = b.srcname AND i.bucket = b.bucket
 )
-SELECT srcname, SUM(is_start) AS sessions,
-       SUM(weight * starts_below) - SUM(is_start) - SUM(same_start) DIV 2 AS overlapping_pairs
+SELECT srcname, SUM(starts) AS sessions, SUM(starts * open + starts * (starts - 1) DIV 2) AS overlapping_pairs
 FROM counted GROUP BY srcname
 """
 

@@ -562,3 +562,21 @@ SELECT osname, COUNT(*) AS sessions, COUNT(DISTINCT srcname) AS unique_users,
        COUNT(*) FILTER (WHERE apprisk = 'elevated') / COUNT(*) AS elevated_share
 FROM logs GROUP BY osname
 """
+
+
+def gateway_share(logs: DataFrame, prefix: str = "GW-") -> DataFrame:
+    """Per day, the share of sessions and bytes behind gateway hosts, whose users cannot be told apart.
+
+    A host is a gateway if its name begins with `prefix` in any letter case.
+    Rows without a valid timestamp are left out; unnamed hosts count in the totals only.
+    """
+    gateway = F.coalesce(F.upper("srcname").startswith(prefix.upper()), F.lit(False))
+    moved = F.coalesce("bytes_sent", F.lit(0)) + F.coalesce("bytes_received", F.lit(0))
+    per_day = logs.where(F.col("ts").isNotNull()).groupBy("log_date").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if(gateway).alias("gateway_sessions"),
+        F.sum(moved).alias("total_bytes"), F.sum(F.when(gateway, moved).otherwise(0)).alias("gateway_bytes"),
+    )
+    return per_day.select(
+        "log_date", "sessions", "gateway_sessions", (F.col("gateway_sessions") / F.col("sessions")).alias("session_share"),
+        "total_bytes", "gateway_bytes", F.try_divide("gateway_bytes", "total_bytes").alias("byte_share"),
+    )

@@ -193,3 +193,8 @@ def daily_usage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     usage.write_daily_usage(usage.daily_usage(tables.canonical_traffic(spark, data_dir)), path)
     cols = ["log_date", "srcname", "app", "sessions", "total_duration_ms", "bytes_sent", "bytes_received", "total_bytes"]
     return spark.read.parquet(path).select(*cols)
+
+
+def gateway_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of sessions and bytes behind gateway hosts."""
+    return usage.gateway_share(tables.canonical_traffic(spark, data_dir))

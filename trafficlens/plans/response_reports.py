@@ -28,6 +28,14 @@ def answer_insight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.flatten_analysis(_answers(spark, data_dir))
 
 
+def answer_trend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.flatten_trends(_answers(spark, data_dir))
+
+
+def answer_recommendation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.flatten_recommendations(_answers(spark, data_dir))
+
+
 def answer_summary_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.executive_summary(_answers(spark, data_dir))
 
