@@ -62,11 +62,13 @@ def fit(rows: Iterable[np.ndarray], toxic: Iterable[int], *, min_z: float = 4.0,
     counts = np.zeros((2, DIMENSIONS), dtype=np.int32)
     for grams, label in zip(rows, toxic, strict=True):
         counts[int(label), grams] += 1
-    in_clean, in_toxic = counts
+    seen = np.flatnonzero(counts.any(axis=0))
+    in_clean, in_toxic = counts[:, seen]
     share = (in_clean + in_toxic) / len(toxic)
     error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
-    grams = np.flatnonzero(np.abs(in_toxic / n_toxic - in_clean / n_clean) > min_z * error)
-    ratio = np.log((in_toxic[grams] + 1) / (n_toxic + 2)) - np.log((in_clean[grams] + 1) / (n_clean + 2))
+    telling = np.abs(in_toxic / n_toxic - in_clean / n_clean) > min_z * error
+    grams = seen[telling]
+    ratio = np.log((in_toxic[telling] + 1) / (n_toxic + 2)) - np.log((in_clean[telling] + 1) / (n_clean + 2))
 
     place = np.full(DIMENSIONS, -1, dtype=np.int32)
     place[grams] = np.arange(len(grams))
