@@ -290,23 +290,25 @@ def assemble_analysis(logs: DataFrame, scope: str = "srcname", thresholds: dict[
     """
     limits = {c: t for c, t, _ in INSIGHT_RULES}
     limits.update(thresholds or {})
-    stats = logs.groupBy(F.col(scope).alias("scope")).agg(
-        F.count(F.lit(1)).alias("total_records"), F.count("ts").alias("_with_ts")
+    # Every app with a valid time has a trend, so the trends are counted without computing them.
+    per_app = logs.groupBy(F.col(scope).alias("scope"), "app").agg(F.count(F.lit(1)).alias("rows"), F.count("ts").alias("with_ts"))
+    stats = per_app.groupBy("scope").agg(
+        F.sum("rows").alias("total_records"),
+        F.sum("with_ts").alias("_with_ts"),
+        F.count_if(F.col("with_ts") > 0).alias("trend_count"),
     )
     wide = scope_measures(logs, scope)
     fired = F.filter(
         F.array(*[F.when(F.col(c) >= F.lit(float(t)), F.lit(c)) for c, t in limits.items()]), lambda x: x.isNotNull()
     )
     cats = wide.select("scope", fired.alias("insight_categories"))
-    trends = detect_trends(logs, scope=scope).groupBy("scope").agg(F.count(F.lit(1)).alias("trend_count"))
     out = stats.join(cats, stats["scope"].eqNullSafe(cats["scope"]), "left").drop(cats["scope"])
-    out = out.join(trends, out["scope"].eqNullSafe(trends["scope"]), "left").drop(trends["scope"])
     categories = F.coalesce(F.col("insight_categories"), F.array().cast("array<string>"))
     return out.select(
         "scope",
         "total_records",
         categories.alias("insight_categories"),
-        F.coalesce(F.col("trend_count"), F.lit(0)).cast("bigint").alias("trend_count"),
+        "trend_count",
         F.size(categories).cast("bigint").alias("recommendation_count"),
         _confidence(F.col("total_records")).alias("confidence_overall"),
         (F.col("_with_ts") / F.col("total_records")).alias("data_completeness"),

@@ -53,6 +53,15 @@ def raw_social_prefilter(
     return raw.where(F.col(category_col).isin(list(categories)) | F.col("app").isin(list(apps)))
 
 
+def raw_days_prefilter(raw: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Raw rows whose `date` text lies between two days, both included.
+
+    Rows with a valid timestamp have an ISO date, which sorts as text, so this
+    drops none of theirs within these days and reaches the Parquet scan.
+    """
+    return raw.where(F.col("date").between(first.isoformat(), last.isoformat()))
+
+
 def filter_social_media(
     logs: DataFrame, apps: Sequence[str] = SOCIAL_APPS, categories: Sequence[str] = SOCIAL_CATEGORIES
 ) -> DataFrame:

@@ -162,10 +162,12 @@ def load_with_quarantine(
     """Append good rows to the day-partitioned main table and bad rows to the quarantine table.
 
     Each input is read once per output; the bad rows keep their raw date and
-    time and a reason. Returns both tables as read back.
+    time and a reason. Good rows are gathered by day before writing, so a day
+    has few files; a day too large for one task is split. Returns both tables
+    as read back.
     """
     good, bad = split_bad_timestamps(traffic, sessions)
-    good.sortWithinPartitions("log_date").write.mode("append").partitionBy("log_date").parquet(main_path)
+    good.hint("rebalance", "log_date").sortWithinPartitions("log_date").write.mode("append").partitionBy("log_date").parquet(main_path)
     bad.write.mode("append").parquet(quarantine_path)
     spark = good.sparkSession
     return spark.read.parquet(main_path), spark.read.parquet(quarantine_path)

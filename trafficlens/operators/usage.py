@@ -252,6 +252,8 @@ def summarize_statistics(logs: DataFrame, by: str = "srcname", with_completeness
     """
     quality_cols = ["ts", "srcname", "app", "duration_ms", "bytes_sent", "bytes_received"]
     filled = sum((F.count(c) for c in quality_cols[1:]), F.count(quality_cols[0]))
+    # A user's own rows hold one user, or none; counting them apart would make Spark copy every row.
+    users = F.max(F.col(by).isNotNull().cast("bigint")) if by == "srcname" else F.countDistinct("srcname")
     agg = logs.groupBy(F.col(by).alias("scope")).agg(
         F.count(F.lit(1)).alias("total_records"),
         F.min("ts").alias("date_start"),
@@ -259,7 +261,7 @@ def summarize_statistics(logs: DataFrame, by: str = "srcname", with_completeness
         F.sum("duration_ms").alias("total_duration"),
         F.avg("duration_ms").alias("average_duration"),
         F.sum(_total_bytes()).alias("total_bytes"),
-        F.countDistinct("srcname").alias("unique_users"),
+        users.alias("unique_users"),
         F.countDistinct("app").alias("unique_apps"),
         filled.alias("_filled"),
         F.count("ts").alias("_with_ts"),

@@ -6,6 +6,8 @@ and return the report as a lazy DataFrame for the caller to show or write.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +43,13 @@ def working_hours_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.filter_working_hours(tables.canonical_traffic(spark, data_dir))
 
 
-def recent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filters.filter_recent(tables.canonical_traffic(spark, data_dir), days=7)
+def recent_rows(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Traffic rows of the last `days` days that the table holds."""
+    raw = tables.traffic_logs(spark, data_dir)
+    latest = normalize.normalize_traffic(raw).agg(F.max("log_date")).first()[0]
+    if latest is not None:
+        raw = filters.raw_days_prefilter(raw, latest - dt.timedelta(days=days - 1), latest)
+    return filters.filter_recent(normalize.normalize_traffic(raw), days, as_of=latest)
 
 
 def deduplicated_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from trafficlens.functions.numbers import loose_bigint
 from trafficlens.functions.timestamps import parse_log_timestamp
 from trafficlens.schema import LOADER_COLUMNS, LOADER_NAMES
 from trafficlens.sources.versions import latest_version, new_version_path
+from trafficlens.workspace import fresh_folder
 
 # One CSV record: fields with commas between. A quote opens a section (with
 # doubled quotes and line ends inside) only at the start of a field; elsewhere it
@@ -57,6 +58,13 @@ def _files_with_header(files: DataFrame, name_col: str, content_col: str) -> Dat
     return with_records.select("source_file", "_records", header.alias("_header"))
 
 
+def _headers(files: DataFrame, name_col: str, content_col: str) -> DataFrame:
+    """Each file's name, first record (`''` if it has none) and header, without splitting the rest of the file."""
+    first = F.regexp_extract(F.coalesce(F.col(content_col), F.lit("")), RECORD_PATTERN, 0)
+    named = files.select(F.col(name_col).alias("source_file"), first.alias("_first"))
+    return named.withColumn("_header", F.transform(record_fields(F.col("_first")), lambda h: F.coalesce(h, F.lit(""))))
+
+
 def rejection_reason(header: Column, n_records: Column, known: list[str] = LOADER_NAMES) -> Column:
     """Why a file is rejected, or NULL: empty, or a header naming columns outside the layout."""
     unknown = F.array_except(header, F.array(*map(F.lit, known)))
@@ -79,7 +87,8 @@ def parse_exports(files: DataFrame, name_col: str = "file_name", content_col: st
     # Both outputs come from generators over conditional lists rather than
     # filters: a filter would be pushed below the projection that splits the
     # file and repeat that work in every expression reading the records.
-    rejected = checked.select(
+    headers = _headers(files, name_col, content_col)
+    rejected = headers.withColumn("_reason", rejection_reason(F.col("_header"), F.length("_first"))).select(
         F.inline(F.when(F.col("_reason").isNotNull(), F.array(F.struct("source_file", F.col("_reason").alias("reason")))))
     )
     positions = [F.array_position(F.col("_header"), F.lit(name)).cast("int").alias(f"_p_{name}") for name in LOADER_NAMES]
@@ -189,6 +198,13 @@ def export_logs_csv(df: DataFrame, path: str, max_records_per_file: int = 1_000_
     )
 
 
+# Texts that stand for a missing value where types are inferred, as pandas reads CSV files.
+MISSING_VALUE_TEXTS = [
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
+
 def infer_and_cast(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Give text columns the narrowest type that fits all their values: bigint, double or string.
 
@@ -220,26 +236,42 @@ def parse_exports_as_text(files: DataFrame, name_col: str = "file_name", content
     """Every column any header names, as text, one row per record; and that column list.
 
     The column list is the distinct header names over all files, a small set
-    gathered by one aggregate.
+    gathered by one aggregate. Names that differ only in case are one column,
+    named by the first in sort order; a record with several of them gives the
+    first value that isn't NULL. Texts such as `NA` and `null` are NULL.
     """
+    headers = _headers(files, name_col, content_col)
+    names_row = headers.agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("_header")))).alias("n")).collect()[0]
+    spellings = [n for n in (names_row.n or []) if n]
+    places: dict[str, list[int]] = {}
+    for i, n in enumerate(spellings):
+        places.setdefault(n.lower(), []).append(i)
     parsed = _files_with_header(files, name_col, content_col)
-    names_row = parsed.agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("_header")))).alias("n")).collect()[0]
-    names = [n for n in (names_row.n or []) if n]
-    positions = [F.array_position(F.col("_header"), F.lit(n)).cast("int").alias(f"_p{i}") for i, n in enumerate(names)]
+    positions = [F.array_position(F.col("_header"), F.lit(n)).cast("int").alias(f"_p{i}") for i, n in enumerate(spellings)]
     body = F.slice(F.col("_records"), 2, F.greatest(F.size("_records") - 1, F.lit(0)))
     records = parsed.select("source_file", *positions, F.explode(body).alias("_record"))
     fields = records.select("*", record_fields(F.col("_record")).alias("_fields"))
-    cols = [F.when(F.col(f"_p{i}") > 0, F.try_element_at(F.col("_fields"), F.col(f"_p{i}"))).alias(n) for i, n in enumerate(names)]
+
+    def value(i: int) -> Column:
+        field = F.when(F.col(f"_p{i}") > 0, F.try_element_at(F.col("_fields"), F.col(f"_p{i}")))
+        return F.when(~field.isin(MISSING_VALUE_TEXTS), field)
+
+    names = [spellings[own[0]] for own in places.values()]
+    cols = [F.coalesce(*map(value, own)).alias(n) for n, own in zip(names, places.values())]
     return fields.select(*cols, "source_file"), names
 
 
 def replace_logs_inferred(files: DataFrame, table_path: str) -> DataFrame:
     """Load all exports with types inferred from the data and replace the table with them.
 
-    The new rows become the table's newest version; nothing is deleted.
+    The files are split once, into a table of texts in the session's shared
+    folder; types are inferred and cast from there. The new rows become the
+    table's newest version; nothing is deleted.
     """
     rows, names = parse_exports_as_text(files)
-    typed = infer_and_cast(rows, names)
+    texts = fresh_folder(files.sparkSession, "export_texts")
+    rows.write.parquet(texts)
+    typed = infer_and_cast(files.sparkSession.read.schema(rows.schema).parquet(texts), names)
     typed.write.parquet(new_version_path(table_path))
     return latest_version(files.sparkSession, table_path)
 
