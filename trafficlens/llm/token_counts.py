@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from trafficlens.llm.storage import stored
 
-#: How byte-level BPE cuts text before merging.
-PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: How byte-level BPE cuts text before merging: letters, digits, English endings, other signs, white space.
+PRE_TOKEN = r" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
 MAX_FREQUENT = 400_000
 #: Distinct pre-tokens that a task holds before it hands their counts on.
 HELD = 500_000
@@ -41,12 +41,12 @@ class PreTokenizer:
         self.added = regex.compile("|".join(map(regex.escape, added))) if added else None
         self.cut = regex.compile(PRE_TOKEN)
 
-    def counts(self, text: str) -> tuple[int, Counter]:
-        """Number of added tokens in the text, and how often each pre-token occurs."""
+    def pre_tokens(self, text: str) -> tuple[int, list[str]]:
+        """Number of added tokens in the text, and all its pre-tokens in order."""
         parts = self.added.split(text) if self.added else [text]
-        found = Counter(self.cut.findall(parts[0]))
+        found = self.cut.findall(parts[0])
         for part in parts[1:]:
-            found.update(self.cut.findall(part))
+            found += self.cut.findall(part)
         return len(parts) - 1, found
 
 
@@ -84,7 +84,7 @@ def _distinct_pre_tokens(texts: DataFrame, vocabulary: str) -> DataFrame:
         cutter, held = PreTokenizer(vocabulary), Counter()
         for batch in batches:
             for text in batch.column(0):
-                held.update(cutter.counts(text.as_py())[1])
+                held.update(cutter.pre_tokens(text.as_py())[1])
                 if len(held) > HELD:
                     yield from _as_batches(held)
                     held = Counter()
@@ -141,13 +141,12 @@ def _known_and_rare(frequent: pa.Table, vocabulary: str):
         for batch in batches:
             rows, known, rare, times = [], [], [], []
             for row, text in enumerate(batch.column(3)):
-                total, found = cutter.counts(text.as_py())
-                for token, n in found.items():
-                    if (each := pieces.get(token)) is not None:
-                        total += each * n
-                    else:
+                n_added, found = cutter.pre_tokens(text.as_py())
+                each = [*map(pieces.get, found)]
+                if None in each:
+                    for token, n in Counter(t for t, known_pieces in zip(found, each) if known_pieces is None).items():
                         rows.append(row), known.append(None), rare.append(token), times.append(n)
-                rows.append(row), known.append(total), rare.append(None), times.append(None)
+                rows.append(row), known.append(n_added + sum(filter(None, each))), rare.append(None), times.append(None)
             at = pa.array(rows, pa.int64())
             columns = [batch.column(k).take(at) for k in range(3)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(known, pa.int64()), pa.array(rare, pa.string()), pa.array(times, pa.int64())], ["doc_id", "n_bytes", "text_hash", "known", "pre_token", "times"])
