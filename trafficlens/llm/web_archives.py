@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 MIN_REVISIT_BYTES = 1000
 PACKAGE_BYTES = 256 << 20
 RANGE_BYTES = 8 << 20
+TASKS_PER_PACKAGE = 2
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 PAGE_URN = "urn:x-page:"
 
@@ -221,7 +222,9 @@ def read_packages(spark: SparkSession, packages: DataFrame) -> DataFrame:
                     rows = [_page_row(*r) for r in read_records(file, place["start"], place["length"], place["compressed"])]
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    return ranges.repartition("path", "start").mapInArrow(read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    # A row of a few bytes stands for megabytes of records, so the number of tasks is set here: Spark would merge such rows.
+    tasks = max(spark.sparkContext.defaultParallelism, TASKS_PER_PACKAGE * packages.count())
+    return ranges.repartition(tasks, "path", "start").mapInArrow(read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
 def _page_row(fields: dict[str, str], block: bytes) -> dict:
