@@ -83,3 +83,23 @@ def test_run_sql_binds_named_parameters(spark, sf0001):
     logs = tables.canonical_traffic(spark, sf0001)
     out = sql.run_sql(logs, "SELECT COUNT(*) AS n FROM logs WHERE app = :app", {"app": "Facebook"})
     assert out.collect()[0].n == logs.where("app = 'Facebook'").count()
+
+
+def test_joins_and_subqueries_on_built_rows(spark):
+    """Expected results worked out by hand; the rows are made up for the test."""
+    rows = [
+        ("ann", "2026-03-02", "Facebook", "Social.Media", "low", 2000),
+        ("ann", "2026-03-02", "Excel", "Collaboration", "elevated", 7000),
+        ("ann", "2026-03-03", "Facebook", "Social.Media", None, 1000),
+        ("ann", "2026-03-03", "Facebook", "Social.Media", None, 1000),
+        ("bob", "2026-03-02", "Facebook", "Social.Media", "low", None),
+        ("cat", "2026-03-02", "Excel", "Collaboration", "low", 3000),
+        (None, "2026-03-04", "Facebook", "Social.Media", "elevated", 90000),
+        ("bob", None, "Facebook", "Social.Media", "low", 500),
+    ]
+    logs = spark.createDataFrame(rows, "srcname string, day string, app string, category string, apprisk string, duration_ms long")
+    logs = logs.selectExpr("srcname", "CAST(day AS date) AS log_date", "app", "category", "apprisk", "duration_ms")
+    found = lambda query: sorted(tuple(map(str, r)) for r in sql.run_sql(logs, query).collect())
+    assert found(sql.SOCIAL_BESIDE_TOTAL_QUERY) == [("ann", "11.0", "4.0"), ("bob", "0.5", "0.5"), ("cat", "3.0", "None")]
+    assert found(sql.FACEBOOK_DAYS_WITHOUT_RISK_QUERY) == [("ann", "2026-03-03"), ("bob", "2026-03-02")]
+    assert found(sql.ABOVE_AVERAGE_USERS_QUERY) == [("ann", "11.0")]
