@@ -85,7 +85,7 @@ def test_run_sql_binds_named_parameters(spark, sf0001):
     assert out.collect()[0].n == logs.where("app = 'Facebook'").count()
 
 
-def test_joins_and_subqueries_on_built_rows(spark):
+def test_joins_sets_and_subqueries_on_built_rows(spark):
     """Expected results worked out by hand; the rows are made up for the test."""
     rows = [
         ("ann", "2026-03-02", "Facebook", "Social.Media", "low", 2000),
@@ -96,6 +96,8 @@ def test_joins_and_subqueries_on_built_rows(spark):
         ("cat", "2026-03-02", "Excel", "Collaboration", "low", 3000),
         (None, "2026-03-04", "Facebook", "Social.Media", "elevated", 90000),
         ("bob", None, "Facebook", "Social.Media", "low", 500),
+        ("ann", "2026-03-03", "YouTube", "Video/Audio", "low", 0),
+        ("cat", "2026-03-04", "YouTube", "Video/Audio", "low", 0),
     ]
     logs = spark.createDataFrame(rows, "srcname string, day string, app string, category string, apprisk string, duration_ms long")
     logs = logs.selectExpr("srcname", "CAST(day AS date) AS log_date", "app", "category", "apprisk", "duration_ms")
@@ -103,3 +105,6 @@ def test_joins_and_subqueries_on_built_rows(spark):
     assert found(sql.SOCIAL_BESIDE_TOTAL_QUERY) == [("ann", "11.0", "4.0"), ("bob", "0.5", "0.5"), ("cat", "3.0", "None")]
     assert found(sql.FACEBOOK_DAYS_WITHOUT_RISK_QUERY) == [("ann", "2026-03-03"), ("bob", "2026-03-02")]
     assert found(sql.ABOVE_AVERAGE_USERS_QUERY) == [("ann", "11.0")]
+    either = [("either", "ann", "2026-03-02"), ("either", "ann", "2026-03-03"), ("either", "bob", "2026-03-02"), ("either", "cat", "2026-03-04")]
+    first_only = [("first_only", "ann", "2026-03-02"), ("first_only", "bob", "2026-03-02")]
+    assert found(sql.APP_DAY_SET_OPS_QUERY) == [("both", "ann", "2026-03-03"), *either, *first_only]
