@@ -38,6 +38,17 @@ def test_copies_of_one_page_are_no_boilerplate(spark):
     assert line_dedup.boilerplate_lines(docs(spark, rows), max_ratio=0.05).count() == 0
 
 
+def test_copies_with_one_word_edits_keep_their_text(spark):
+    page = [words(100 * k, 12) for k in range(12)]
+    rows = [(i, f"Share this page\n{words(5000 + 40 * i, 20)}\n{words(5020 + 40 * i, 20)}", "a") for i in range(200)]
+    for i in range(100):  # a third of all rows
+        edited = [line.split() for line in page]
+        edited[i % 12][i // 12] = f"edit{i}"
+        rows.append((1000 + i, "\n".join(["Share this page", *map(" ".join, edited)]), "a"))
+    out = {r.doc_id: r.text for r in line_dedup.drop_boilerplate_lines(docs(spark, rows)).collect()}
+    assert out == {i: text.removeprefix("Share this page\n") for i, text, _ in rows}
+
+
 def brute_measures(text):
     own = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     times = Counter(zip(own, own[1:], own[2:]))

@@ -7,26 +7,47 @@ from pyspark.sql import functions as F
 
 MAX_RATIO = 0.05
 MIN_PAGES = 5
+#: Pages count for a line only if more than this share of their text is their own.
+OWN_SHARE = 0.2
+#: Lines that begin or end with as many equal characters count as versions of one line.
+EDGE_CHARS = 16
 
 
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
 
 
+def _line_parts(line: Column) -> Column:
+    plain = F.btrim(line, F.lit(" \t\r"))
+    edges = F.xxhash64(F.substring(plain, 1, EDGE_CHARS)).alias("head"), F.xxhash64(F.substring(plain, -EDGE_CHARS, EDGE_CHARS)).alias("tail")
+    return F.struct(F.xxhash64(plain).alias("line"), *edges, F.length(plain).cast("long").alias("chars"))
+
+
 def boilerplate_lines(pages: DataFrame, *, text_col: str = "text", host_col: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Rows (host, line, pages, host_pages) of lines on more than `max_ratio` of their host's pages.
 
     `host` and `line` are 64-bit hashes. Copies of one page count as one page,
-    so a page copied many times is no boilerplate by itself. Lines on fewer
-    than `min_pages` pages never count, whatever the host's size. Pages with no
-    host form one host; null texts have no lines.
+    so a page copied many times is no boilerplate by itself. Nor is one copied
+    with small edits: pages that hold little but repeated lines and versions of
+    them don't count for a line. Lines on fewer than `min_pages` pages never
+    count, whatever the host's size. Pages with no host form one host; null
+    texts have no lines.
     """
-    lines = F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
-    pages = pages.select(F.xxhash64(host_col).alias("host"), F.col(text_col).alias("text")).select("host", F.xxhash64("text").alias("page"), lines.alias("lines"))
+    pages = pages.select(F.xxhash64(host_col).alias("host"), F.col(text_col).alias("text"))
+    pages = pages.select("host", F.xxhash64("text").alias("page"), F.transform(F.split("text", "\n"), _line_parts).alias("lines"))
     totals = pages.groupBy("host").agg(F.count_distinct("page").alias("host_pages"))
-    counted = pages.select("host", "page", F.explode("lines").alias("line")).distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("pages"))
-    shared = counted.where(F.col("pages") >= min_pages).where(F.col("line") != _line_key(F.lit("")))
-    return shared.join(totals, "host").where(F.col("pages") > max_ratio * F.col("host_pages"))
+
+    def often(found: DataFrame) -> DataFrame:
+        return found.where(F.col("pages") >= min_pages).join(totals, "host").where(F.col("pages") > max_ratio * F.col("host_pages"))
+
+    places = pages.select("host", "page", F.inline("lines")).where(F.col("line") != _line_key(F.lit(""))).select("host", "page", "line", "head", "tail").distinct()
+    repeated = often(places.groupBy("host", "line").agg(F.count(F.lit(1)).alias("pages"), F.min("head").alias("head"), F.min("tail").alias("tail")))
+    by_host = repeated.groupBy("host").agg(*(F.collect_set(c).alias(f"{c}s_repeated") for c in ("line", "head", "tail")))
+    is_own = lambda p: ~(F.array_contains("heads_repeated", p["head"]) | F.array_contains("tails_repeated", p["tail"]))
+    chars = lambda parts: F.aggregate(parts, F.lit(0).cast("long"), lambda total, p: total + p["chars"])
+    with_own_text = pages.join(by_host, "host").where(chars(F.filter("lines", is_own)) > OWN_SHARE * chars(F.col("lines")))
+    shared = F.filter(F.transform("lines", lambda p: p["line"]), lambda line: F.array_contains("lines_repeated", line))
+    return often(with_own_text.select("host", "page", F.explode(shared).alias("line")).distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("pages")))
 
 
 def drop_boilerplate_lines(pages: DataFrame, *, text_col: str = "text", host_col: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
