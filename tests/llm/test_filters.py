@@ -49,6 +49,17 @@ def test_copies_with_one_word_edits_keep_their_text(spark):
     assert out == {i: text.removeprefix("Share this page\n") for i, text, _ in rows}
 
 
+def test_rare_boilerplate_goes_from_large_and_small_sites(spark):
+    def site(start, size, name, planted):
+        own = [words(start + 20 * i, 20) for i in range(size)]
+        return [(start + i, "\n".join([own[i], *(line for line, n in planted.items() if i < n)]), name) for i in range(size)]
+
+    rows = site(0, 3000, "large", {"All rights reserved.": 60, "Read more": 25}) + site(100_000, 40, "small", {"Printed from our site": 6, "See below": 4})
+    out = line_dedup.drop_boilerplate_lines(docs(spark, rows)).collect()
+    left = Counter(line for r in out for line in r.text.split("\n") if not line.startswith("w"))
+    assert left == {"Read more": 25, "See below": 4} and len(out) == len(rows)
+
+
 def brute_measures(text):
     own = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     times = Counter(zip(own, own[1:], own[2:]))

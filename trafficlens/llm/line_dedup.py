@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RATIO = 0.05
+MAX_RATIO = 0.01
 MIN_PAGES = 5
 #: Pages count for a line only if more than this share of their text is their own.
 OWN_SHARE = 0.2
