@@ -150,6 +150,21 @@ def test_main_text_leaves_everything_else_out(marks):
     assert text == "Title\nA first paragraph & its many words, with a line break.\nThe second paragraph has as many words as the first.\nEnd."
 
 
+@pytest.mark.parametrize("frame", ['<div class="layout has-sidebar">{}</div>', "<form id=page>{}</form>", '<div id="search-notice"><div class=social>{}</div></div>'])
+@pytest.mark.parametrize("marks", [('<article class="post tag-search">', "</article>"), ("<main role=main id=social>", "</main>"), ("<div>", "</div>")])
+def test_names_around_the_main_text_do_not_hide_it(frame, marks):
+    text = "The text of this page has enough words to stand out from what lies beside it. " * 3
+    page = f"{marks[0]}<h1>Title</h1><p>{text}</p><div class=comments>A reader wrote this.</div>{marks[1]}<div class=sidebar>Some other words of no use here</div>"
+    assert main_text.main_text(f"<body>{frame.format(page)}</body>", main_text.PageWeights()) == f"Title\n{text.strip()}"
+
+
+def test_weights_drop_names_that_lie_around_marked_text():
+    page = "<body><div class=notice><article><p>" + "word " * 300 + "</p><div class=comments>" + "reader " * 60 + "</div></article></div><div class=menu>a b c</div></body>"
+    counts = main_text.page_counts(page.replace("<div class=comments>" + "reader " * 60 + "</div>", ""))
+    assert main_text.APART - main_text.fit_weights(counts).apart == {"notice"}
+    assert "comments" in main_text.fit_weights(main_text.page_counts(page)).apart
+
+
 def test_weights_come_from_marked_pages(spark):
     html = "<body><div class=xq>" + "<a>link</a> " * 60 + "</div><article><p>" + "word " * 300 + "</p></article></body>"
     pages = spark.createDataFrame([(k, html) for k in range(5)] + [(9, None), (None, "x")], "page_id long, html string")

@@ -46,7 +46,7 @@ NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 
 @dataclass(frozen=True)
 class PageWeights:
-    """Score of a word and of a tag, and the names of elements whose words count against a stretch."""
+    """Score of a word and of a tag, and the classes, ids and roles whose words count against a stretch."""
 
     word: float = 0.8
     tag: float = -2.5
@@ -133,11 +133,36 @@ def _home(element: Element) -> Element | None:
     return _article(element) or next((e for e in _around(element) if e.tag in ("div", "section", "td")), None)
 
 
-def _is_apart(element: Element, apart: frozenset[str]) -> bool:
-    """Whether the text belongs to a menu, advert or the like; an article's own header is part of it."""
+def _words_held(runs: list[Run]) -> Counter:
+    """Words in each element, by its identity."""
+    held = Counter()
+    for run in runs:
+        if run.words:
+            for e in _around(run.element):
+                held[id(e)] += run.words
+    return held
+
+
+def _frames(runs: list[Run], held: Counter) -> set[int]:
+    """The article or main element with the most words, others beside it, and everything around them."""
+    articles = {id(a): a for r in runs if (a := _article(r.element))}
+    if not articles:
+        return set()
+    largest = max(articles.values(), key=lambda a: held[id(a)])
+    return {id(a) for a in articles.values() if a.parent is largest.parent} | {id(e) for e in _around(largest)}
+
+
+def _is_apart(element: Element, apart: frozenset[str], frames: set[int]) -> bool:
+    """Whether the text belongs to a menu, advert or the like; an article's own header is part of it.
+
+    What frames the main text is judged by its tag alone, and may be a form:
+    a layout's class can name the sidebar beside the text.
+    """
     for e in _around(element):
         own_header = e.tag == "header" and e.parent and _article(e.parent)
-        if e.tag in SILENT or (e.tag in apart and not own_header) or (e.names & apart and e.tag not in ("body", "html")):
+        if (e.tag in APART and not own_header) or (e.tag in SILENT and not (e.tag == "form" and id(e) in frames)):
+            return True
+        if e.names & apart and e.tag not in ("body", "html") and id(e) not in frames:
             return True
     return False
 
@@ -145,7 +170,18 @@ def _is_apart(element: Element, apart: frozenset[str]) -> bool:
 def main_text(html: str | None, weights: PageWeights) -> str:
     """The page's main text: blocks in page order, one per line; empty if the page has none."""
     runs = page_runs(html)
-    apart = {id(r.element): _is_apart(r.element, weights.apart) for r in runs}
+    held = _words_held(runs)
+    frames = _frames(runs, held)
+    if text := _best_stretch(runs, weights, frames):
+        return text
+    # Without a marked article, what holds most of the page's words may frame its text too.
+    total = sum(r.words for r in runs)
+    most = {e for e, words in held.items() if 2 * words > total}
+    return _best_stretch(runs, weights, frames | most) if most - frames else ""
+
+
+def _best_stretch(runs: list[Run], weights: PageWeights, frames: set[int]) -> str:
+    apart = {id(r.element): _is_apart(r.element, weights.apart, frames) for r in runs}
     best = total = 0.0
     start = first = last = 0
     for k, run in enumerate(runs):
@@ -171,12 +207,13 @@ def page_counts(html: str | None) -> Counter:
     runs, counts = page_runs(html), Counter()
     if not any(_article(r.element) for r in runs):
         return counts
+    frames = _frames(runs, _words_held(runs))
     for run in runs:
-        inside = bool(_article(run.element)) and not _is_apart(run.element, APART)
+        inside = bool(_article(run.element)) and not _is_apart(run.element, APART, frames)
         counts["words", inside] += run.words
         counts["tags", inside] += run.tags_before
         for name in {n for e in _around(run.element) for n in e.names}:
-            counts[name, bool(_article(run.element))] += run.words
+            counts[name, inside] += run.words
     return counts
 
 
@@ -188,7 +225,8 @@ def fit_weights(counts: Counter) -> PageWeights:
     word, tag = log(share[True] / share[False]), log((1 - share[True]) / (1 - share[False]))
     names = {n for n, _ in counts} - {"words", "tags"}
     learned = {n for n in names if counts[n, False] >= 50 and counts[n, True] < 0.02 * counts[n, False]}
-    return PageWeights(max(word, 0.1), min(tag, -0.1), APART | learned)
+    main = {n for n in APART if counts[n, True] >= 50 and counts[n, False] < 0.02 * counts[n, True]}
+    return PageWeights(max(word, 0.1), min(tag, -0.1), (APART | learned) - main)
 
 
 def train(pages: DataFrame, *, id_col: str = "page_id", html_col: str = "html", max_pages: int = 2000) -> PageWeights:
