@@ -158,6 +158,12 @@ def test_names_around_the_main_text_do_not_hide_it(frame, marks):
     assert main_text.main_text(f"<body>{frame.format(page)}</body>", main_text.PageWeights()) == f"Title\n{text.strip()}"
 
 
+def test_weights_find_the_few_marked_pages(spark):
+    html = "<body><div class=xq>" + "<a>link</a> " * 60 + "</div>{}<p>" + "word " * 300 + "</p></body>"
+    rows = [(k, html.format("<!-- <article> --><script>'<main>'</script>")) for k in range(200)] + [(1000 + k, html.format("<ARTICLE\nid=a>")) for k in range(3)]
+    assert "xq" in main_text.train(spark.createDataFrame(rows, "page_id long, html string"), max_pages=2).apart
+
+
 def test_weights_drop_names_that_lie_around_marked_text():
     page = "<body><div class=notice><article><p>" + "word " * 300 + "</p><div class=comments>" + "reader " * 60 + "</div></article></div><div class=menu>a b c</div></body>"
     counts = main_text.page_counts(page.replace("<div class=comments>" + "reader " * 60 + "</div>", ""))

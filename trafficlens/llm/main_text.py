@@ -229,16 +229,24 @@ def fit_weights(counts: Counter) -> PageWeights:
     return PageWeights(max(word, 0.1), min(tag, -0.1), (APART | learned) - main)
 
 
+def _is_marked(html: Column) -> Column:
+    """Whether the page has an article or main element outside comments, scripts and the like."""
+    mark = F.lit(r"(?i)<(?:article|main)[\s/>]")
+    hidden = r"(?is)<!--.*?(?:-->|\z)|<(script|style|textarea|title|noscript|template|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\z)"
+    return F.rlike(html, mark) & F.rlike(F.regexp_replace(html, hidden, ""), mark)
+
+
 def train(pages: DataFrame, *, id_col: str = "page_id", html_col: str = "html", max_pages: int = 2000) -> PageWeights:
-    """Fit on at most `max_pages` pages, those with the smallest id hashes."""
-    ids = pages.select(F.col(id_col).alias("id")).where("id IS NOT NULL").distinct().orderBy(F.xxhash64("id"), "id").limit(max_pages)
+    """Fit on at most `max_pages` pages that mark their text, those with the smallest id hashes."""
+    marked = pages.select(F.col(id_col).alias("id"), F.col(html_col).alias("html")).where(_is_marked(F.col("html")))
+    ids = marked.select("id").where("id IS NOT NULL").distinct().orderBy(F.xxhash64("id"), "id").limit(max_pages)
 
     @F.arrow_udf("array<struct<name:string,inside:boolean,n:long>>")
     def counted(htmls: pa.Array) -> pa.Array:
         item = pa.struct([("name", pa.string()), ("inside", pa.bool_()), ("n", pa.int64())])
         return pa.array([[{"name": name, "inside": inside, "n": n} for (name, inside), n in page_counts(h.as_py()).items()] for h in htmls], pa.list_(item))
 
-    sample = pages.select(F.col(id_col).alias("id"), F.col(html_col).alias("html")).join(F.broadcast(ids), "id")
+    sample = marked.join(F.broadcast(ids), "id")
     rows = sample.select(F.explode(counted("html")).alias("c")).groupBy("c.name", "c.inside").agg(F.sum("c.n").alias("n"))
     # Class names are as many as the sampled pages have, at most.
     return fit_weights(Counter({(r["name"], r["inside"]): r["n"] for r in rows.collect()}))
