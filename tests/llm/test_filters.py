@@ -123,6 +123,15 @@ def test_checksums_and_context_decide_further_kinds(spark):
     assert {r[0]: r[1] for r in rows.select("doc_id", personal_data.masked("text", "spans")).collect()} == {1: "to <email> now", 2: None}
 
 
+# Example account numbers from the standard's documentation, not real ones.
+@pytest.mark.parametrize("iban", ["AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "ES9121000418450200051332", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"])
+@pytest.mark.parametrize("after", ["", ", BIC X", " BIC X", " BANK ABC", " 2024", " DE89 3704 0044 0532 0130 00"])
+def test_account_numbers_end_where_their_country_ends_them(iban, after):
+    text = f"PO12 NEXT {iban}{after}"
+    found = [text[start:end] for kind, start, end, _ in personal_data.find_spans(text) if kind == "iban"]
+    assert found == [iban] + [after.strip()] * after.startswith(" DE89")
+
+
 def test_benchmark_items_are_found_in_long_documents(spark):
     items = spark.createDataFrame([(1, words(0, 30)), (2, "Two words"), (3, None), (4, "?!"), (5, words(500, 12))], "item_id long, text string")
     near = words(0, 30).split()

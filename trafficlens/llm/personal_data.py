@@ -74,6 +74,33 @@ def email_spans(text: str) -> Iterator[tuple[int, int]]:
             yield start, last
 
 
+IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Letters and digits of an account number, by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
+
+def iban_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers with a right checksum, each as long as its country has them, so words or numbers that follow stay out."""
+    at = 0
+    while m := IBAN.search(text, at):
+        ends = [k for k in range(m.start() + 1, m.end() + 1) if text[k - 1] != " "]
+        end = ends[: IBAN_LENGTHS.get(m[0][:2])][-1]
+        if (end == m.end() or not text[end].isalnum()) and passes_mod97(text[m.start() : end]):
+            yield m.start(), end
+            at = end
+        else:
+            at = m.start() + 4
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data: who proposes spans, who confirms them, and the score with and without context words."""
@@ -91,7 +118,7 @@ KINDS = (
     Kind("ip", _matches(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), is_ip, 0.7, ("ip", "server", "host", "address")),
     Kind("card", _matches(r"[0-9](?:[ -]?[0-9])++"), is_card, 0.8, ("card", "visa", "mastercard", "karte", "carte", "tarjeta")),
     Kind("phone", _matches(r"\+[0-9][ ().0-9-]+[0-9]"), is_phone, 0.7, ("phone", "tel", "call", "mobile", "fax")),
-    Kind("iban", _matches(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"), passes_mod97, 0.8, ("iban", "account", "bank", "konto", "compte", "cuenta")),
+    Kind("iban", iban_spans, passes_mod97, 0.8, ("iban", "account", "bank", "konto", "compte", "cuenta")),
     Kind("ssn", _matches(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"), is_ssn, 0.3, ("ssn", "social security")),
 )
 #: These stand on their pattern and check, whatever their score.
