@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm import decontamination, line_dedup, main_text, mixing, personal_data, quality_rules, simhash, token_counts, toxicity, web_archives
+from trafficlens.llm import decontamination, line_dedup, main_text, mixing, personal_data, quality_rules, sharding, simhash, token_counts, toxicity, web_archives
 from trafficlens.llm.storage import stored
 from trafficlens.tables import read_table
 from trafficlens.workspace import fresh_folder
@@ -77,3 +77,9 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     text = main_text.extract_main_text("html", main_text.train(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard of eight with equal row counts, and its place there."""
+    placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), 8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"), "slot", F.lit(None).cast("int").alias("grown_shard"))
