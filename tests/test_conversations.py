@@ -54,3 +54,20 @@ def test_answer_questions_runs_each_query_once_and_renders(spark, sf001):
         assert lines[0] == f"Znaleziono {r.row_count} wyników:"
         if r.row_count:
             assert lines[1] == "" and lines[3] == "-" * 80 and len(lines) == 4 + r.row_count
+
+
+def shared_turns(spark, rows):
+    """Made-up chat rows: (role, text, minute sent), all of one turn."""
+    return spark.createDataFrame([(1, 0, r, t, m) for r, t, m in rows], "conv_id long, turn long, role string, text string, minute int").selectExpr(
+        "conv_id", "turn", "role", "text", "make_timestamp(2026, 3, 2, 10, minute, 0) AS sent_at"
+    )
+
+
+def test_latest_of_several_questions_in_one_turn_counts(spark):
+    rows = [("user", "z older", 1), ("user", "a newer", 2), ("user", "", 3), ("user", "z unknown", None), ("assistant", "x", 4)]
+    assert C.last_user_message(shared_turns(spark, rows)).collect()[0].question == "a newer"
+
+
+def test_missing_text_comes_before_empty_text_in_a_transcript(spark):
+    rows = [("assistant", "", 1), ("user", None, 1), ("user", "", 1), ("user", "b", None)]
+    assert C.render_transcripts(shared_turns(spark, rows)).collect()[0].transcript == "[USER]: b\n\n[USER]: \n\n[ASSISTANT]: \n\n[USER]: "

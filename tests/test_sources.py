@@ -68,7 +68,7 @@ def test_read_folder_of_export_files(spark, scratch_dir):
     for name, text in [("logi_a.csv", "app,duration\nFacebook,5\n"), ("logi_b.csv", "duration,app\r\n7,YouTube\r\n")]:
         with open(os.path.join(scratch_dir, name), "w", encoding="utf-8") as f:
             f.write(text)
-    rows, _ = csv_exports.parse_exports(csv_exports.read_export_folder(spark, scratch_dir, glob="*.csv"))
+    rows, _ = csv_exports.read_logs_csv(spark, scratch_dir, glob="*.csv")
     assert sorted((r.app, r.duration, r.source_file) for r in rows.collect()) == [
         ("Facebook", 5, "logi_a.csv"), ("YouTube", 7, "logi_b.csv")
     ]
@@ -157,7 +157,7 @@ def test_generated_rows_survive_export_and_reload(spark, scratch_dir):
     df = spark.createDataFrame(rows, LOADER_SCHEMA)
     out = os.path.join(scratch_dir, "export")
     csv_exports.export_logs_csv(df, out, max_records_per_file=40)
-    back, rejected = csv_exports.parse_exports(csv_exports.read_export_folder(spark, out, glob="*.csv"))
+    back, rejected = csv_exports.read_logs_csv(spark, out, glob="*.csv")
     assert rejected.count() == 0
     assert _multiset_equal(back.select(*LOADER_NAMES), empty_to_null(df))
 

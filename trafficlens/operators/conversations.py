@@ -56,17 +56,21 @@ def classify_questions(turns: DataFrame) -> DataFrame:
     )
 
 
+def _sent_at(turns: DataFrame) -> Column:
+    return (F.col("sent_at") if "sent_at" in turns.columns else F.lit(None).cast("timestamp")).alias("sent")
+
+
 def last_user_message(turns: DataFrame, default: str = DEFAULT_QUESTION) -> DataFrame:
     """The last user question of each conversation, or `default` when it is missing or empty.
 
     One aggregation per conversation; `max_by` ignores rows whose ordering is
-    NULL, so only user turns compete for the last place. When two different
-    user rows share the last turn, one with text wins over an empty one, then
-    the larger text, so the answer does not depend on row order.
+    NULL, so only user turns compete for the last place. Of several user rows
+    in the last turn, one with text wins, then the latest sent, then the larger
+    text, so the answer does not depend on row order.
     """
     is_user = F.col("role") == "user"
     has_text = F.coalesce(F.col("text") != "", F.lit(False))
-    rank = F.when(is_user, F.struct(F.col("turn"), has_text, F.col("text")))
+    rank = F.when(is_user, F.struct(F.col("turn"), has_text, _sent_at(turns), F.col("text")))
     agg = turns.groupBy("conv_id").agg(F.max_by(F.when(is_user, F.col("text")), rank).alias("_q"))
     return agg.select("conv_id", F.coalesce(F.nullif(F.col("_q"), F.lit("")), F.lit(default)).alias("question"))
 
@@ -92,14 +96,14 @@ def render_transcripts(turns: DataFrame) -> DataFrame:
 
     The transcript is the output, so each conversation's lines are gathered in
     one group; lines are sorted inside the aggregate by turn, then by the time
-    sent and the text, so rows sharing a turn keep a stable order.
+    sent, the text and the agent, NULLs first, so rows sharing a turn keep a
+    stable order.
     """
-    sent = F.col("sent_at") if "sent_at" in turns.columns else F.lit(None).cast("timestamp")
     kept = turns.where(F.col("role").isin("user", "assistant"))
     agent = F.when(F.col("role") == "user", F.lit("user")).otherwise(agent_of(F.col("text")))
     text = F.coalesce(F.col("text"), F.lit(""))
     line = F.concat(F.lit("["), F.upper(agent), F.lit("]: "), text)
-    key = F.struct(F.col("turn"), sent.alias("sent"), text.alias("text"), line.alias("line"))
+    key = F.struct(F.col("turn"), _sent_at(turns), F.col("text"), agent.alias("agent"), line.alias("line"))
     agg = kept.groupBy("conv_id").agg(F.array_sort(F.collect_list(key)).alias("_l"))
     return agg.select("conv_id", F.array_join(F.transform("_l", lambda x: x.getField("line")), "\n\n").alias("transcript"))
 
@@ -133,7 +137,7 @@ SELECT c.conv_id, COALESCE(NULLIF(q.text, ''), '{DEFAULT_QUESTION}') AS question
 FROM (SELECT DISTINCT conv_id FROM chat_turns) c
 LEFT JOIN (
   SELECT conv_id, text, row_number() OVER (
-    PARTITION BY conv_id ORDER BY turn DESC, COALESCE(text <> '', false) DESC, text DESC NULLS LAST) AS rn
+    PARTITION BY conv_id ORDER BY turn DESC, COALESCE(text <> '', false) DESC, sent_at DESC NULLS LAST, text DESC NULLS LAST) AS rn
   FROM chat_turns WHERE role = 'user'
 ) q ON q.conv_id = c.conv_id AND q.rn = 1
 """
@@ -154,6 +158,6 @@ FROM ({ATTRIBUTE_ROLES_SQL}) GROUP BY conv_id
 
 RENDER_TRANSCRIPTS_SQL = f"""
 SELECT conv_id, string_agg('[' || upper(agent) || ']: ' || COALESCE(text, ''), chr(10) || chr(10)
-                           ORDER BY turn, sent_at NULLS FIRST, COALESCE(text, '')) AS transcript
+                           ORDER BY turn, sent_at NULLS FIRST, text NULLS FIRST, agent) AS transcript
 FROM ({ATTRIBUTE_ROLES_SQL.replace('SELECT conv_id, turn,', 'SELECT conv_id, turn, sent_at,')}) GROUP BY conv_id
 """

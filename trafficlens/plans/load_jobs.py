@@ -54,10 +54,19 @@ def exported_and_reloaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the traffic table as CSV files, then read the files back with the export parser."""
     folder = workspace.fresh_folder(spark, "export")
     csv_exports.export_logs_csv(tables.traffic_logs(spark, data_dir), folder)
-    rows, rejected = csv_exports.parse_exports(csv_exports.read_export_folder(spark, folder, glob="*.csv"))
+    rows, rejected = csv_exports.read_logs_csv(spark, folder, glob="*.csv")
     return rows.select(*LOADER_NAMES)
 
 
+def load_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Append export files of any size to a new day-partitioned log table; list rejected files."""
+    folder = workspace.fresh_folder(spark, "log_table")
+    rows, rejected = csv_exports.read_logs_csv(spark, paths)
+    csv_exports.append_to_log_table(rows, f"{folder}/logs")
+    _report_rejected(rejected, f"{folder}/rejected")
+    return spark.read.parquet(f"{folder}/logs").select(*LOADER_NAMES)
+
+
 def late_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted export file: rows, and rows of days before the day the file is named for."""
     rows, _ = csv_exports.parse_exports(_files(spark, data_dir))

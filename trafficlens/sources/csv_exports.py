@@ -4,16 +4,13 @@ An export file is CSV with a header. Files differ: columns come in any order,
 some are missing, some files add unknown columns, fields may be quoted with
 doubled quotes and hold commas or line breaks, and lines end in LF or CRLF.
 Spark's CSV reader binds columns by position under one schema, so files of
-different layouts cannot share one read. Instead each file is one row
-(file name, whole text) and is parsed with JVM regular expressions:
+different layouts cannot share one read. Instead files are cut into records,
+and records into fields by JVM regular expressions; each loader column takes
+the field at its position in that file's own header.
 
-* records: runs of unquoted text and quoted sections (which may span lines);
-* fields: the comma-separated parts of a record, quoted or not;
-* binding: each loader column takes the field at its position in that file's
-  own header, so order and missing columns are handled per file.
-
-Files are distributed over tasks like any rows, so many files load in
-parallel; a single file is parsed by one task.
+Files in storage are read by many tasks each, whatever their size
+(`trafficlens.sources.record_reader`). Files that stand whole in a table or a
+stream, one row each, are cut into records where they are.
 """
 
 from __future__ import annotations
@@ -24,26 +21,29 @@ from pyspark.sql import functions as F
 from trafficlens.functions.numbers import loose_bigint
 from trafficlens.functions.timestamps import parse_log_timestamp
 from trafficlens.schema import LOADER_COLUMNS, LOADER_NAMES
+from trafficlens.sources.record_reader import split_records
 from trafficlens.sources.versions import latest_version, new_version_path
 from trafficlens.workspace import fresh_folder
 
 # One CSV record: fields with commas between. A quote opens a section (with
 # doubled quotes and line ends inside) only at the start of a field; elsewhere it
-# is plain text. Possessive quantifiers keep the JVM regex engine from
-# backtracking and from deep recursion on long fields.
-_FIELD = r'(?:"(?:[^"]++|"")*+"[^,\r\n]*+|[^,\r\n]*+)'
+# is plain text. One that never closes takes the rest. Possessive quantifiers
+# keep the JVM regex engine from backtracking and deep recursion on long fields.
+_PLAIN = r'(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_FIELD = rf'(?:"(?:[^"]++|"")*+(?:"{_PLAIN}|\z)|{_PLAIN})'
 RECORD_PATTERN = rf'(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+'
 # One field after its comma: quoted, or plain up to the next comma. Records get a
 # leading comma, so every match consumes at least one character and an empty
 # first field cannot make the matcher skip the comma that follows it.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"[^,]*+|\z)|[^,]*+)'
+QUOTED_PATTERN = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)\z'
 
 
 def unquote(field: Column) -> Column:
-    """A field's value: outer quotes removed and doubled quotes undone; empty is NULL."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
+    """A field's value: text in quotes with doubled quotes undone, and any text after them; empty is NULL."""
+    part = lambda n: F.regexp_extract(field, QUOTED_PATTERN, n)
+    value = F.concat(F.replace(part(1), F.lit('""'), F.lit('"')), part(2))
+    return F.nullif(F.when(field.startswith('"'), value).otherwise(field), F.lit(""))
 
 
 def record_fields(record: Column) -> Column:
@@ -91,16 +91,24 @@ def parse_exports(files: DataFrame, name_col: str = "file_name", content_col: st
     rejected = headers.withColumn("_reason", rejection_reason(F.col("_header"), F.length("_first"))).select(
         F.inline(F.when(F.col("_reason").isNotNull(), F.array(F.struct("source_file", F.col("_reason").alias("reason")))))
     )
-    positions = [F.array_position(F.col("_header"), F.lit(name)).cast("int").alias(f"_p_{name}") for name in LOADER_NAMES]
     body = F.slice(F.col("_records"), 2, F.greatest(F.size("_records") - 1, F.lit(0)))
-    records = checked.select("source_file", *positions, F.explode(F.when(F.col("_reason").isNull(), body)).alias("_record"))
+    records = checked.select("source_file", *_positions(), F.explode(F.when(F.col("_reason").isNull(), body)).alias("_record"))
+    return _bound(records), rejected
+
+
+def _positions() -> list[Column]:
+    return [F.array_position(F.col("_header"), F.lit(name)).cast("int").alias(f"_p_{name}") for name in LOADER_NAMES]
+
+
+def _bound(records: DataFrame) -> DataFrame:
+    """The loader columns of records (`_record`), each from its place in the record's file (`_p_*`)."""
     fields = records.select("*", record_fields(F.col("_record")).alias("_fields"))
     out = []
     for name, kind in LOADER_COLUMNS:
         pos = F.col(f"_p_{name}")
         raw = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
         out.append((loose_bigint(raw) if kind == "bigint" else raw).alias(name))
-    return fields.select(*out, "source_file"), rejected
+    return fields.select(*out, "source_file")
 
 
 def name_matches_log_files(name: Column) -> Column:
@@ -135,25 +143,20 @@ def load_csv_exports(files: DataFrame, table_path: str, rejected_path: str | Non
     return rejected
 
 
-def read_export_folder(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
-    """Export files of a folder as (file_name, content), one row per whole file."""
-    reader = spark.read.format("text").option("wholetext", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(folder)
-    return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
-
-
-def read_logs_csv(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows and rejected files of CSV exports at the given files, folders or globs.
+def read_logs_csv(spark: SparkSession, paths: str | list[str], glob: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows and rejected files of CSV exports at the given files, folders or globs, as `parse_exports` gives them.
 
-    Each file is read whole and bound to the loader layout by its own header,
-    so files of different layouts load together in one parallel read.
+    Every file is bound to the loader layout by its own header, so files of
+    different layouts load together. A file of any size is read by many tasks.
     """
-    targets = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.format("text").option("wholetext", "true").load(targets)
-    files = df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
-    return parse_exports(files)
+    headers, records = split_records(spark, paths, glob)
+    named = headers.withColumn("_header", F.transform(record_fields(F.coalesce("header", F.lit(""))), lambda h: F.coalesce(h, F.lit(""))))
+    reason = rejection_reason(F.col("_header"), F.length(F.coalesce("header", F.lit(""))))
+    named = named.select("file", F.col("name").alias("source_file"), "_header", reason.alias("reason"))
+    accepted = named.where("reason IS NULL").select("file", "source_file", *_positions())
+    # One row per file, whatever their size.
+    rows = _bound(records.withColumnRenamed("record", "_record").join(F.broadcast(accepted), "file"))
+    return rows, named.where("reason IS NOT NULL").select("source_file", "reason")
 
 
 # Names of log export files: `logi` in any letter case, ending exactly `.csv`.
@@ -162,7 +165,7 @@ LOG_FILE_GLOB = "*[lL][oO][gG][iI]*.csv"
 
 def read_log_directory(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Rows and rejected files of every log export file in a folder (all of them, in parallel)."""
-    return parse_exports(read_export_folder(spark, folder, glob=LOG_FILE_GLOB))
+    return read_logs_csv(spark, folder, LOG_FILE_GLOB)
 
 
 def replace_logs(rows: DataFrame, table_path: str) -> str:
@@ -181,8 +184,7 @@ def export_logs_csv(df: DataFrame, path: str, max_records_per_file: int = 1_000_
 
     Fields with commas, quotes or line breaks are quoted with doubled quotes,
     NULL is an empty field, and spaces are kept (Spark trims them by default).
-    Files hold at most `max_records_per_file` rows, so reading them back is
-    spread over many tasks. The path must not exist yet; nothing is overwritten.
+    Files hold at most `max_records_per_file` rows; 0 sets no bound. The path must not exist yet; nothing is overwritten.
     """
     (
         df.write.option("maxRecordsPerFile", str(max_records_per_file))
