@@ -20,6 +20,14 @@ def parse_log_timestamp(text: Column) -> Column:
     return F.when(text.rlike(LOG_TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+EPOCH = "1970-01-01"
+
+
+def micros_since_epoch(ts: Column) -> Column:
+    """Microseconds from the epoch to a TIMESTAMP_NTZ, as written, without a time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts)
+
+
 def duckdb_log_timestamp(text_sql: str) -> str:
     """The same rule as DuckDB SQL, for the test queries that check the Spark results."""
     pattern = LOG_TIMESTAMP_PATTERN.removeprefix("^").removesuffix(r"\z")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.catalog import AGENT_MARKERS, DATA_REQUEST_STEMS, DEFAULT_QUESTION, SOCIAL_TIME_KEYWORDS, TOP_APPS_KEYWORDS
@@ -117,6 +117,26 @@ def conversation_stats(turns: DataFrame) -> DataFrame:
     )
 
 
+def daily_response_times(turns: DataFrame, target_seconds: int = 30) -> DataFrame:
+    """Per day of asking: questions, those answered, those answered within the target, and the mean wait.
+
+    All user rows of a turn are one question, asked when the first was sent.
+    It is answered if the conversation's next turn has an assistant row.
+    Repeated rows change nothing.
+    """
+    sent = lambda role: F.min(F.when(F.col("role") == role, F.col("sent_at")))
+    by_turn = turns.where(F.col("role").isin("user", "assistant")).groupBy("conv_id", "turn").agg(
+        F.bool_or(F.col("role") == "user").alias("asks"), F.bool_or(F.col("role") == "assistant").alias("answers"), sent("user").alias("asked_at"), sent("assistant").alias("answered_at")
+    )
+    following = Window.partitionBy("conv_id").orderBy("turn")
+    paired = by_turn.select("asks", "asked_at", F.coalesce(F.lead("answers").over(following), F.lit(False)).alias("answered"), F.lead("answered_at").over(following).alias("answered_at"))
+    wait = F.when(F.col("answered"), F.timestamp_diff("MICROSECOND", F.col("asked_at"), F.col("answered_at")) / F.lit(1e6))
+    return paired.where("asks").select(F.to_date("asked_at").alias("asked_on"), "answered", wait.alias("wait")).groupBy("asked_on").agg(
+        F.count(F.lit(1)).alias("questions"), F.count_if("answered").alias("answered"),
+        F.count_if(F.col("wait") < target_seconds).alias("within_target"), F.avg("wait").alias("mean_wait_seconds"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the tests.
 
@@ -161,3 +181,17 @@ SELECT conv_id, string_agg('[' || upper(agent) || ']: ' || COALESCE(text, ''), c
                            ORDER BY turn, sent_at NULLS FIRST, text NULLS FIRST, agent) AS transcript
 FROM ({ATTRIBUTE_ROLES_SQL.replace('SELECT conv_id, turn,', 'SELECT conv_id, turn, sent_at,')}) GROUP BY conv_id
 """
+
+DAILY_RESPONSE_TIMES_SQL = """
+WITH asked AS (SELECT conv_id, turn, MIN(sent_at) AS asked_at FROM chat_turns WHERE role = 'user' GROUP BY ALL),
+answers AS (SELECT conv_id, turn, MIN(sent_at) AS answered_at FROM chat_turns WHERE role = 'assistant' GROUP BY ALL),
+nexts AS (
+  SELECT a.*, (SELECT MIN(t.turn) FROM chat_turns t WHERE t.conv_id = a.conv_id AND t.turn > a.turn AND t.role IN ('user', 'assistant')) AS next_turn
+  FROM asked a),
+pairs AS (
+  SELECT CAST(asked_at AS DATE) AS asked_on, r.turn IS NOT NULL AS done, date_diff('microsecond', asked_at, answered_at) / 1e6 AS wait
+  FROM nexts n LEFT JOIN answers r ON r.conv_id = n.conv_id AND r.turn = n.next_turn)
+SELECT asked_on, COUNT(*) AS questions, COUNT(*) FILTER (WHERE done) AS answered,
+       COUNT(*) FILTER (WHERE wait < 30) AS within_target, AVG(wait) AS mean_wait_seconds
+FROM pairs GROUP BY asked_on
+"""

@@ -91,6 +91,38 @@ def _items(df: DataFrame, section: str, id_col: str) -> DataFrame:
     return parsed.select(F.col(id_col), F.posexplode(items).alias("position", "item"))
 
 
+def scope_periods(logs: DataFrame, every: str = "ALL") -> DataFrame:
+    """Rows (scope, records, first_day, last_day) for each user, each policy, and all rows together.
+
+    The logs are read once. A row counts once for a user and a policy of the same name.
+    """
+    scopes = F.array_distinct(F.array("srcname", "policyname", F.lit(every)))
+    return logs.select("log_date", F.explode(scopes).alias("scope")).where("scope IS NOT NULL").groupBy("scope").agg(
+        F.count(F.lit(1)).alias("records"), F.min("log_date").alias("first_day"), F.max("log_date").alias("last_day")
+    )
+
+
+def audit_stored_analyses(answers: DataFrame, logs: DataFrame, id_col: str = "response_id") -> DataFrame:
+    """The record count and period that each accepted answer claims, beside those of its scope's log rows.
+
+    `records_match` and `period_match` are NULL where the answer makes no such claim.
+    """
+    statistics = J.field(F.col("doc"), "statistics")
+    total, dates = J.field(statistics, "total_records"), J.field(statistics, "date_range")
+    whole = F.when(J.kind(total).isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.try_variant_get(total, "$", "bigint"))
+    claims = F.struct(whole.alias("claimed_records"), J.text_field(dates, "start").alias("claimed_start"), J.text_field(dates, "end").alias("claimed_end"))
+    accepted = accepted_rows(answers.withColumn("answer", F.struct(id_col, "scope")), claims, "answer").select("answer.*", "claimed_records", "claimed_start", "claimed_end")
+    scoped = accepted.join(scope_periods(logs), "scope", "left")
+    records = F.coalesce("records", F.lit(0))
+    is_day = lambda claim, day: F.coalesce(F.col(claim) == F.date_format(day, "yyyy-MM-dd"), F.lit(False))
+    claimed = F.col("claimed_start").isNotNull() & F.col("claimed_end").isNotNull()
+    return scoped.select(
+        id_col, "scope", "claimed_records", records.alias("actual_records"), (F.col("claimed_records") == records).alias("records_match"),
+        "claimed_start", "claimed_end", F.col("first_day").alias("actual_start"), F.col("last_day").alias("actual_end"),
+        F.when(claimed, is_day("claimed_start", "first_day") & is_day("claimed_end", "last_day")).alias("period_match"),
+    )
+
+
 def _has_exactly(item: Column, fields: tuple[str, ...]) -> Column:
     """Whether the item is an object with just these keys."""
     return F.coalesce(F.array_sort(J.object_keys(item)) == F.array_sort(F.array(*map(F.lit, fields))), F.lit(False))

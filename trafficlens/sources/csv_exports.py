@@ -263,6 +263,35 @@ def parse_exports_as_text(files: DataFrame, name_col: str = "file_name", content
     return fields.select(*cols, "source_file"), names
 
 
+def column_kinds(files: DataFrame, name_col: str = "file_name", content_col: str = "content") -> DataFrame:
+    """For each column that any header names: how many of its values are missing, whole, decimal and text, and the type they fit.
+
+    Names that differ only in case are one column. Whole numbers beyond 64 bits
+    are decimal. Counts combine before they are sent, so the files may hold any
+    number of records.
+    """
+    parsed = _files_with_header(files, name_col, content_col)
+    records = parsed.select("_header", F.explode(F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))).alias("_record"))
+    # A record with fewer fields than its header gets NULLs; fields beyond the header have no column.
+    pairs = F.arrays_zip(F.col("_header").alias("name"), record_fields(F.col("_record")).alias("value"))
+    fields = records.select(F.inline(pairs)).where("name IS NOT NULL")
+    value = F.col("value")
+    kind = (
+        F.when(value.isNull() | value.isin(MISSING_VALUE_TEXTS), "missing")
+        .when(value.rlike(r"^[+-]?[0-9]+\z") & value.try_cast("bigint").isNotNull(), "whole")
+        .when(value.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), "decimal")
+        .otherwise("text")
+    )
+    counted = fields.select(F.lower("name").alias("column_name"), kind.alias("kind")).groupBy("column_name").agg(
+        *[F.count_if(F.col("kind") == k).alias(f"{k}_values") for k in ("missing", "whole", "decimal", "text")]
+    )
+    fits = F.when(F.col("text_values") > 0, "string").when(F.col("decimal_values") > 0, "double").when(F.col("whole_values") > 0, "bigint")
+    # A column without records has no values of any kind.
+    headers = _headers(files, name_col, content_col).where("_first <> ''").select(F.explode("_header").alias("n")).select(F.lower("n").alias("column_name")).distinct()
+    joined = headers.join(counted, "column_name", "left").withColumn("inferred_type", fits)
+    return joined.select("column_name", "inferred_type", *[F.coalesce(f"{k}_values", F.lit(0)).alias(f"{k}_values") for k in ("missing", "whole", "decimal", "text")])
+
+
 def replace_logs_inferred(files: DataFrame, table_path: str) -> DataFrame:
     """Load all exports with types inferred from the data and replace the table with them.
 
