@@ -7,6 +7,7 @@ import hashlib
 import io
 import os
 import random
+import time
 import zipfile
 
 import pytest
@@ -125,7 +126,7 @@ def test_archives_round_trip(spark, scratch_dir):
 
 
 def test_zip_directory_with_wide_fields_comment_and_foreign_members():
-    record = web_archives.make_record(5, "u", b"hello", hashlib.sha1(b"hello").hexdigest(), None)
+    record = web_archives.make_record(5, "u", b"hello", hashlib.sha1(b"hello").hexdigest(), None, "2026-03-02T10:00:00Z")
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as package:
         package.writestr("a.txt", "x" * 100, zipfile.ZIP_DEFLATED)
@@ -138,6 +139,42 @@ def test_zip_directory_with_wide_fields_comment_and_foreign_members():
     assert len(blocks) == 3 and all(b.endswith(b"\r\n\r\nhello") for b in blocks)
 
 
+def foreign_record(kind, number, block, **fields):
+    """A record as other software writes it; all of it is made up."""
+    head = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{number:032x}>", "WARC-Date": "2026-03-02T10:00:00Z", **{k.replace("_", "-"): v for k, v in fields.items()}, "Content-Length": len(block)}
+    return b"WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
+
+
+def test_packages_of_other_software_are_read_whole(spark, scratch_dir, monkeypatch):
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    records = [foreign_record("warcinfo", 0, b"software: x\r\n", Content_Type="application/warc-fields")]
+    records += [foreign_record("response", k, http + b"page %d " % k * 50, Content_Type="application/http; msgtype=response") for k in range(1, 40)]
+    records += [foreign_record("revisit", 99, http, Content_Type="application/http; msgtype=response", WARC_Payload_Digest="md5:x")]
+    packed = [gzip.compress(r) for r in records]
+    starts = [sum(map(len, packed[:k])) for k in range(len(packed))]
+    # The index leaves every third record out.
+    lines = [f'org,x)/{k} 2026 {{"url": "http://x.org/{k}", "filename": "data.warc.gz", "offset": "{at}", "length": "9"}}' for k, at in enumerate(starts) if k % 3]
+    with zipfile.ZipFile(f"{scratch_dir}/indexed.wacz", "w") as package:
+        package.writestr("archive/data.warc.gz", b"".join(packed))
+        package.writestr("indexes/index.cdx.gz", gzip.compress("\n".join(lines).encode()), zipfile.ZIP_DEFLATED)
+    with zipfile.ZipFile(f"{scratch_dir}/compressed.zip", "w", zipfile.ZIP_DEFLATED) as package:
+        package.writestr("a/plain.warc", b"".join(records))
+    monkeypatch.setattr(web_archives, "RANGE_BYTES", 500)
+    with open(f"{scratch_dir}/indexed.wacz", "rb") as file:
+        assert len(list(web_archives.record_ranges(file, os.path.getsize(file.name)))) > 3
+    for name in ("indexed.wacz", "compressed.zip"):
+        got = web_archives.read_packages(spark, spark.createDataFrame([(f"file://{scratch_dir}/{name}",)], "path string")).collect()
+        assert sorted(r.record_id for r in got) == sorted(f"<urn:uuid:{k:032x}>" for k in [*range(40), 99])
+        payloads = {r.record_id: r.payload for r in got if r.record_type == "response"}
+        assert payloads == {f"<urn:uuid:{k:032x}>": b"".join([b"page %d " % k * 50]) for k in range(1, 40)}
+        assert [(r.payload, r.payload_digest, r.page_id) for r in got if r.record_type == "revisit"] == [(None, None, None)]
+
+
+def test_archives_of_no_pages(spark, scratch_dir):
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    assert web_archives.write_packages(none, f"file://{scratch_dir}/archives").count() == 0
+
+
 PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body class=home><header><a href=/>Site name</a></header>
 <div id="menu"><ul><li><a>One</a><li><a>Two</a></ul></div>{open}<h1>Title</h1><p>A first paragraph &amp; its <b>many</b>  words,
 with a line break.<div class="ad-box">Buy now and save a lot</div><p>The second paragraph has as many words as the first.<p>End.{close}
@@ -158,6 +195,23 @@ def test_names_around_the_main_text_do_not_hide_it(frame, marks):
     assert main_text.main_text(f"<body>{frame.format(page)}</body>", main_text.PageWeights()) == f"Title\n{text.strip()}"
 
 
+def test_headers_inside_the_article_stay():
+    body = "Enough words for a paragraph of the article itself. " * 3
+    page = f'<body><div class=header>Site</div><article><header class="entry-header"><h1>Title</h1></header><h2 class="section-header">Part</h2><p>{body}</p></article></body>'
+    assert main_text.main_text(page, main_text.PageWeights()) == f"Title\nPart\n{body.strip()}"
+
+
+@pytest.mark.parametrize("part", ["<div>word ", "<span>x", "text <a ", 'x <a "b ', "<div id=a>w</span>", "<script ", "<!x ", "<p>a<li>b"])
+def test_long_broken_pages_take_time_in_proportion(part):
+    def seconds(size):
+        page, begin = part * (size // len(part)), time.process_time()
+        main_text.main_text(page, main_text.PageWeights())
+        main_text.page_counts(page + "<main>")
+        return time.process_time() - begin
+
+    assert seconds(1_000_000) < 30 * max(seconds(100_000), 0.05)
+
+
 def test_weights_find_the_few_marked_pages(spark):
     html = "<body><div class=xq>" + "<a>link</a> " * 60 + "</div>{}<p>" + "word " * 300 + "</p></body>"
     rows = [(k, html.format("<!-- <article> --><script>'<main>'</script>")) for k in range(200)] + [(1000 + k, html.format("<ARTICLE\nid=a>")) for k in range(3)]

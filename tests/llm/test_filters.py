@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -49,6 +50,26 @@ def test_copies_with_one_word_edits_keep_their_text(spark):
     assert out == {i: text.removeprefix("Share this page\n") for i, text, _ in rows}
 
 
+def test_menus_go_from_pages_that_hold_little_else(spark):
+    menu = [f"Menu entry number {k} of our site" for k in range(20)]
+    rows = [(i, "\n".join([*menu[:10], f"caption {i}", *menu[10:]]), "a") for i in range(1000)]
+    assert {r.doc_id: r.text for r in line_dedup.drop_boilerplate_lines(docs(spark, rows)).collect()} == {i: f"caption {i}" for i, _, _ in rows}
+
+
+def test_dropped_lines_equal_a_plain_count(spark):
+    rng = random.Random(6)
+    shared = [f"shared line {k}" for k in range(12)]
+    rows = [(i, "\n".join([f"own {i} {words(30 * i, 25)}", *(line for k, line in enumerate(shared) if rng.random() < 0.01 * k), "", "w " * 20_000 * (i == 5)]), rng.choice(["a", "b", None])) for i in range(400)]
+    rows += [(1000 + i, rows[7][1], rows[7][2]) for i in range(50)]
+    pages = {(source, text) for _, text, source in rows}
+    size = Counter(source for source, _ in pages)
+    places = Counter((source, line) for source, text in pages for line in {line.strip() for line in text.split("\n")} if line)
+    often = {key for key, n in places.items() if n >= 5 and n > 0.03 * size[key[0]]}
+    expected = {i: "\n".join(line for line in text.split("\n") if (source, line.strip()) not in often) for i, text, source in rows}
+    assert {r.doc_id: r.text for r in line_dedup.drop_boilerplate_lines(docs(spark, rows), max_ratio=0.03).collect()} == expected
+    assert 3 < len(often) < 34
+
+
 def test_rare_boilerplate_goes_from_large_and_small_sites(spark):
     def site(start, size, name, planted):
         own = [words(start + 20 * i, 20) for i in range(size)]
@@ -140,8 +161,10 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     rows = [(10, f"{words(2000, 30_000)} {words(0, 30).upper()}! {words(40_000, 9)}", "a"), (11, " ".join(near), "a"), (12, half, "a"), (13, "has two\nwords, see", "a"), (14, None, "a"), (15, "", "a"), (None, words(0, 30), "a")]
     found = decontamination.find_contained_items(docs(spark, rows), items)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(10, 1), (11, 1), (13, 2), (None, 1)}
+    left = lambda **options: sorted(r.doc_id for r in decontamination.drop_contaminated(docs(spark, rows), items, **options).collect())
+    assert left() == [12, 13, 14, 15] and left(min_item_words=1) == [12, 14, 15]
     kept = decontamination.drop_contaminated(docs(spark, rows), items)
-    assert sorted(r.doc_id for r in kept.collect()) == [12, 14, 15] and kept.columns == docs(spark, rows).columns
+    assert kept.columns == docs(spark, rows).columns
     assert decontamination.find_contained_items(docs(spark, rows), items.limit(0)).count() == 0
 
 

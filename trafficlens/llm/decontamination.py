@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
+#: Documents are dropped only for items of at least this many words: shorter ones, such as "Yes", are everyday phrases.
+MIN_ITEM_WORDS = 8
 #: Items sent to the executors at once; more items are searched in further passes.
 ITEMS_PER_PASS = 50_000
 TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -148,18 +150,20 @@ def _searcher(items: list[tuple], shingle_words: int, min_containment: float, do
     return search
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", shingle_words: int = SHINGLE_WORDS, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
-    """The documents that contain no item, unchanged."""
+def drop_contaminated(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", shingle_words: int = SHINGLE_WORDS, min_containment: float = MIN_CONTAINMENT, min_item_words: int = MIN_ITEM_WORDS) -> DataFrame:
+    """The documents that contain no item of at least `min_item_words` words, unchanged."""
     kept = docs
     for block in _in_blocks(items.select(F.col(item_id_col), F.col(item_text_col)).toLocalIterator(), ITEMS_PER_PASS):
-        kept = kept.where(~_contains_any([tuple(r) for r in block], shingle_words, min_containment)(F.col(text_col)))
+        long_enough = [tuple(r) for r in block if len(words_of(r[1])) >= min_item_words]
+        kept = kept.where(~_contains_any(long_enough, shingle_words, min_containment)(F.col(text_col)))
     return kept
 
 
 def _contains_any(items: list[tuple], shingle_words: int, min_containment: float):
     @F.arrow_udf("boolean")
-    def contaminated(texts: pa.Array) -> pa.Array:
+    def contaminated(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         parts, exact = sketch_items(items, shingle_words, min_containment)
-        return pa.array([any(True for _ in search_text(t.as_py(), parts, exact, min_containment)) for t in texts], pa.bool_())
+        for texts in batches:
+            yield pa.array([any(True for _ in search_text(t.as_py(), parts, exact, min_containment)) for t in texts], pa.bool_())
 
     return contaminated

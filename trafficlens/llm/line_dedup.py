@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trafficlens.llm.storage import stored
+
 MAX_RATIO = 0.01
 MIN_PAGES = 5
-#: Pages count for a line only if more than this share of their text is their own.
+#: Pages count for a line only if their own text is more than this share of their long lines. Menus have none.
 OWN_SHARE = 0.2
+LONG_LINE_CHARS = 100
 #: Lines that begin or end with as many equal characters count as versions of one line.
 EDGE_CHARS = 16
 
@@ -28,10 +31,13 @@ def boilerplate_lines(pages: DataFrame, *, text_col: str = "text", host_col: str
 
     `host` and `line` are 64-bit hashes. Copies of one page count as one page,
     so a page copied many times is no boilerplate by itself. Nor is one copied
-    with small edits: pages that hold little but repeated lines and versions of
-    them don't count for a line. Lines on fewer than `min_pages` pages never
+    with small edits: a page doesn't count for a line if what it has besides
+    other pages' lines, and versions of them, is little beside its long lines.
+    Short lines don't weigh there, so a page that is a menu and one caption
+    counts. Lines on fewer than `min_pages` pages never
     count, whatever the host's size. Pages with no host form one host; null
-    texts have no lines.
+    texts have no lines; an empty table has no boilerplate. Texts are read
+    whole, however long.
     """
     pages = pages.select(F.xxhash64(host_col).alias("host"), F.col(text_col).alias("text"))
     pages = pages.select("host", F.xxhash64("text").alias("page"), F.transform(F.split("text", "\n"), _line_parts).alias("lines"))
@@ -42,10 +48,12 @@ def boilerplate_lines(pages: DataFrame, *, text_col: str = "text", host_col: str
 
     places = pages.select("host", "page", F.inline("lines")).where(F.col("line") != _line_key(F.lit(""))).select("host", "page", "line", "head", "tail").distinct()
     repeated = often(places.groupBy("host", "line").agg(F.count(F.lit(1)).alias("pages"), F.min("head").alias("head"), F.min("tail").alias("tail")))
-    by_host = repeated.groupBy("host").agg(*(F.collect_set(c).alias(f"{c}s_repeated") for c in ("line", "head", "tail")))
+    # Stored first: Spark then knows how small these lists are and sends them to the pages, or splits a large host.
+    by_host = stored(repeated.groupBy("host").agg(*(F.collect_set(c).alias(f"{c}s_repeated") for c in ("line", "head", "tail"))), "repeated-lines")
     is_own = lambda p: ~(F.array_contains("heads_repeated", p["head"]) | F.array_contains("tails_repeated", p["tail"]))
     chars = lambda parts: F.aggregate(parts, F.lit(0).cast("long"), lambda total, p: total + p["chars"])
-    with_own_text = pages.join(by_host, "host").where(chars(F.filter("lines", is_own)) > OWN_SHARE * chars(F.col("lines")))
+    long_lines = F.filter("lines", lambda p: p["chars"] >= LONG_LINE_CHARS)
+    with_own_text = pages.join(by_host, "host").where(chars(F.filter("lines", is_own)) > OWN_SHARE * chars(long_lines))
     shared = F.filter(F.transform("lines", lambda p: p["line"]), lambda line: F.array_contains("lines_repeated", line))
     return often(with_own_text.select("host", "page", F.explode(shared).alias("line")).distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("pages")))
 
@@ -76,7 +84,7 @@ def _with_boilerplate(pages: DataFrame, text_col: str, host_col: str, max_ratio:
     A host has at most (mean lines per page) / max_ratio such lines, so its list is short.
     """
     found = boilerplate_lines(pages, text_col=text_col, host_col=host_col, max_ratio=max_ratio, min_pages=min_pages)
-    by_host = found.groupBy("host").agg(F.collect_list("line").alias("drop"))
+    by_host = stored(found.groupBy("host").agg(F.collect_list("line").alias("drop")), "boilerplate-lines")
     rows = pages.select(F.struct("*").alias("page"), F.col(text_col).alias("text"), F.xxhash64(host_col).alias("host"))
     return rows.join(by_host, "host", "left")
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 from math import log
@@ -37,8 +36,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Opening one of these ends an open one of the same kind.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?][^>]*>""",
+    # Outside quotes a tag ends before the next "<", so that one without an end isn't searched for to the page's end.
+    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe|svg)\b[^<>]*>.*?(?:</\1\s*>|\Z)"
+    r"""|<(/?)([a-z][^\s/<>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+|[^<>]*)>|<[!?][^<>]*>""",
     re.DOTALL | re.IGNORECASE,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -53,11 +53,28 @@ class PageWeights:
     apart: frozenset[str] = APART
 
 
-@dataclass
 class Element:
-    tag: str
-    names: frozenset[str]
-    parent: Element | None = None
+    """An element of a page. What its ancestors decide is settled when it opens, so no text has to look for them again."""
+
+    __slots__ = ("tag", "names", "parent", "article", "main", "division", "block", "words")
+
+    def __init__(self, tag: str, names: frozenset[str], parent: Element | None = None):
+        self.tag, self.names, self.parent, self.words = tag, names, parent, 0
+        #: The outermost article and main element, and the nearest division and block, itself included.
+        self.article = parent and parent.article or (self if tag == "article" else None)
+        self.main = parent and parent.main or (self if tag == "main" else None)
+        self.division = self if tag in ("div", "section", "td") else parent and parent.division
+        self.block = self if tag in BLOCKS or not parent else parent.block
+
+    @property
+    def marked(self) -> Element | None:
+        """The article, or else main element around."""
+        return self.article or self.main
+
+    @property
+    def home(self) -> Element | None:
+        """What holds a text together with its neighbours: the article, or else the nearest division."""
+        return self.marked or self.division
 
 
 @dataclass
@@ -74,10 +91,11 @@ class Run:
         self.words = len(self.text.split())
 
 
-def page_runs(html: str | None) -> list[Run]:
-    """All text of a page outside scripts, styles and comments, character references decoded."""
+def read_page(html: str | None) -> tuple[list[Run], list[Element]]:
+    """All text of a page outside scripts, styles and comments, character references decoded; and its elements, outer ones first."""
     page, runs, at, block, tags = html or "", [], 0, 0, 0
     inside = Element("", frozenset())
+    elements, still_open = [inside], Counter()
 
     def add(text: str) -> None:
         nonlocal tags
@@ -85,6 +103,12 @@ def page_runs(html: str | None) -> list[Run]:
             runs.append(Run(unescape(text), inside, block, tags))
             tags = 0
 
+    def close(last: Element) -> None:
+        nonlocal inside
+        while inside is not last.parent:
+            still_open[inside.tag] -= 1
+            inside = inside.parent
+
     for m in MARKUP.finditer(page):
         add(page[at : m.start()])
         at, tag = m.end(), (m[3] or "").lower()
@@ -95,107 +119,83 @@ def page_runs(html: str | None) -> list[Run]:
             add("\n")
         block += tag in BLOCKS
         if m[2]:
-            match = inside
-            while match.parent and match.tag != tag:
-                match = match.parent
-            inside = match.parent or inside
+            if still_open[tag]:
+                match = inside
+                while match.tag != tag:
+                    match = match.parent
+                close(match)
         elif tag not in VOID:
-            if tag in SELF_CLOSING:
-                inside = _closed(inside, tag)
+            if tag in SELF_CLOSING and inside.block.tag == tag:
+                close(inside.block)
             names = frozenset(re.split(r"[^a-z0-9]+", " ".join("".join(v) for v in NAMED.findall(m[4])).lower())) - {""}
             inside = Element(tag, names, inside)
+            elements.append(inside)
+            still_open[tag] += 1
     add(page[at:])
-    return runs
-
-
-def _closed(inside: Element, tag: str) -> Element:
-    """The element around an open `tag`, unless another block stands between."""
-    match = inside
-    while match.parent and match.tag not in BLOCKS:
-        match = match.parent
-    return match.parent if match.parent and match.tag == tag else inside
-
-
-def _around(element: Element) -> Iterable[Element]:
-    while element.parent:
-        yield element
-        element = element.parent
-
-
-def _article(element: Element) -> Element | None:
-    """The outermost article, or else main element around."""
-    found = {e.tag: e for e in _around(element)}
-    return found.get("article") or found.get("main")
-
-
-def _home(element: Element) -> Element | None:
-    """What holds a text together with its neighbours: the article, or else the nearest division."""
-    return _article(element) or next((e for e in _around(element) if e.tag in ("div", "section", "td")), None)
-
-
-def _words_held(runs: list[Run]) -> Counter:
-    """Words in each element, by its identity."""
-    held = Counter()
     for run in runs:
-        if run.words:
-            for e in _around(run.element):
-                held[id(e)] += run.words
-    return held
+        run.element.words += run.words
+    for e in reversed(elements[1:]):
+        e.parent.words += e.words
+    return runs, elements
 
 
-def _frames(runs: list[Run], held: Counter) -> set[int]:
+def _frames(runs: list[Run]) -> set[Element]:
     """The article or main element with the most words, others beside it, and everything around them."""
-    articles = {id(a): a for r in runs if (a := _article(r.element))}
+    articles = {a for r in runs if (a := r.element.marked)}
     if not articles:
         return set()
-    largest = max(articles.values(), key=lambda a: held[id(a)])
-    return {id(a) for a in articles.values() if a.parent is largest.parent} | {id(e) for e in _around(largest)}
+    # Of equals the one whose text comes first, whatever order the set has.
+    largest = max((r.element.marked for r in runs if r.element.marked), key=lambda a: a.words)
+    frames, e = {a for a in articles if a.parent is largest.parent}, largest
+    while e.parent:
+        frames.add(e)
+        e = e.parent
+    return frames
 
 
-def _is_apart(element: Element, apart: frozenset[str], frames: set[int]) -> bool:
-    """Whether the text belongs to a menu, advert or the like; an article's own header is part of it.
+def _apart(elements: list[Element], names_apart: frozenset[str], frames: set[Element]) -> set[Element]:
+    """The elements that belong to a menu, advert or the like; an article's own headers are part of it.
 
     What frames the main text is judged by its tag alone, and may be a form:
     a layout's class can name the sidebar beside the text.
     """
-    for e in _around(element):
-        own_header = e.tag == "header" and e.parent and _article(e.parent)
-        if (e.tag in APART and not own_header) or (e.tag in SILENT and not (e.tag == "form" and id(e) in frames)):
-            return True
-        if e.names & apart and e.tag not in ("body", "html") and id(e) not in frames:
-            return True
-    return False
+    apart = set()
+    for e in elements[1:]:
+        in_article = e.parent.marked is not None
+        by_tag = e.tag in APART and not (e.tag == "header" and in_article) or e.tag in SILENT and not (e.tag == "form" and e in frames)
+        names = e.names - {"header"} if in_article else e.names
+        by_name = names & names_apart and e.tag not in ("body", "html") and e not in frames
+        if e.parent in apart or by_tag or by_name:
+            apart.add(e)
+    return apart
 
 
 def main_text(html: str | None, weights: PageWeights) -> str:
     """The page's main text: blocks in page order, one per line; empty if the page has none."""
-    runs = page_runs(html)
-    held = _words_held(runs)
-    frames = _frames(runs, held)
-    if text := _best_stretch(runs, weights, frames):
+    runs, elements = read_page(html)
+    frames = _frames(runs)
+    if text := _best_stretch(runs, weights, _apart(elements, weights.apart, frames)):
         return text
     # Without a marked article, what holds most of the page's words may frame its text too.
-    total = sum(r.words for r in runs)
-    most = {e for e, words in held.items() if 2 * words > total}
-    return _best_stretch(runs, weights, frames | most) if most - frames else ""
+    most = {e for e in elements[1:] if 2 * e.words > elements[0].words}
+    return _best_stretch(runs, weights, _apart(elements, weights.apart, frames | most)) if most - frames else ""
 
 
-def _best_stretch(runs: list[Run], weights: PageWeights, frames: set[int]) -> str:
-    apart = {id(r.element): _is_apart(r.element, weights.apart, frames) for r in runs}
+def _best_stretch(runs: list[Run], weights: PageWeights, apart: set[Element]) -> str:
     best = total = 0.0
     start = first = last = 0
     for k, run in enumerate(runs):
         total += weights.tag * run.tags_before
         if total <= 0:
             total, start = 0.0, k
-        total += run.words * (-weights.word if apart[id(run.element)] else weights.word)
+        total += run.words * (-weights.word if run.element in apart else weights.word)
         if total > best:
             best, first, last = total, start, k
     if not best:
         return ""
     # A short heading or last line scores less than its tags; the article or division around tells that it belongs.
-    homes = {id(home) for r in runs[first : last + 1] if not apart[id(r.element)] and (home := _home(r.element))}
-    kept = [r for k, r in enumerate(runs) if not apart[id(r.element)] and (id(_home(r.element)) in homes or first <= k <= last)]
+    homes = {home for r in runs[first : last + 1] if r.element not in apart and (home := r.element.home)}
+    kept = [r for k, r in enumerate(runs) if r.element not in apart and (r.element.home in homes or first <= k <= last)]
     blocks: dict[int, list[str]] = {}
     for run in kept:
         blocks.setdefault(run.block, []).append(run.text)
@@ -204,16 +204,29 @@ def _best_stretch(runs: list[Run], weights: PageWeights, frames: set[int]) -> st
 
 def page_counts(html: str | None) -> Counter:
     """Words and tags in and out of the marked text of one page, and words by element name; empty without a mark."""
-    runs, counts = page_runs(html), Counter()
-    if not any(_article(r.element) for r in runs):
+    (runs, elements), counts = read_page(html), Counter()
+    if not any(r.element.marked for r in runs):
         return counts
-    frames = _frames(runs, _words_held(runs))
+    apart = _apart(elements, APART, _frames(runs))
+    own: dict[Element, Counter] = {e: Counter() for e in elements}
     for run in runs:
-        inside = bool(_article(run.element)) and not _is_apart(run.element, APART, frames)
+        inside = run.element.marked is not None and run.element not in apart
         counts["words", inside] += run.words
         counts["tags", inside] += run.tags_before
-        for name in {n for e in _around(run.element) for n in e.names}:
-            counts[name, inside] += run.words
+        own[run.element][inside] += run.words
+    for e in reversed(elements[1:]):
+        own[e.parent].update(own[e])
+    # Words within two elements of one name, one inside the other, count once.
+    path, open_names = [elements[0]], Counter()
+    for e in elements[1:]:
+        while path[-1] is not e.parent:
+            open_names.subtract(path.pop().names)
+        for name in e.names:
+            if not open_names[name]:
+                for inside, words in own[e].items():
+                    counts[name, inside] += words
+        open_names.update(e.names)
+        path.append(e)
     return counts
 
 
