@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import hmac
 import itertools
 import random
 from collections import Counter, defaultdict
@@ -11,7 +13,7 @@ import pytest
 
 from tests.oracle import assert_same_rows
 from trafficlens import tables
-from trafficlens.operators import conversations, patterns, people
+from trafficlens.operators import conversations, patterns, people, privacy
 from trafficlens.operators.filters import tag_non_business
 from trafficlens.operators.responses import audit_stored_analyses
 from trafficlens.plans import people_reports
@@ -171,3 +173,35 @@ def test_period_users_are_close_to_the_exact_count(spark, sf001):
         names = [n for back in range(r.days) for n in per_day.get((r.app, r.log_date - dt.timedelta(days=back)), [])]
         exact = len(set(names) - {None})
         assert r.sessions == len(names) and abs(r.approx_users - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("minutes", [60, 1])
+def test_bypassed_blocks_equal_a_full_search(spark, minutes):
+    rng = random.Random(minutes)
+    rows = [
+        dict(srcname=rng.choice(["a", "A", "b", "gw-1", None]), app=rng.choice(["x", "y", None]), policyname=rng.choice(["p", "q", None]), action=rng.choice(["deny", "deny", "accept", None]),
+             ts=rng.choice([None, *[MONDAY + dt.timedelta(minutes=rng.randint(0, 600), seconds=rng.choice([0, 1]))] * 9]))
+        for _ in range(500)
+    ]
+    rows += rows[:60]
+    used = [r for r in rows if r["srcname"] and r["srcname"] != "gw-1" and r["app"] and r["ts"]]
+    expected = defaultdict(lambda: [0, 0, 0])
+    for r in (r for r in used if r["action"] == "deny"):
+        later = [o for o in used if o["action"] != "deny" and (o["srcname"].upper(), o["app"]) == (r["srcname"].upper(), r["app"]) and dt.timedelta(0) < o["ts"] - r["ts"] <= dt.timedelta(minutes=minutes)]
+        counts = expected[r["policyname"], r["app"]]
+        for k, found in enumerate([True, bool(later), any(o["policyname"] != r["policyname"] for o in later)]):
+            counts[k] += found
+    out = people.bypassed_blocks(logs(spark, rows), minutes=minutes).collect()
+    assert {(r.policyname, r.app): [r.denied_sessions, r.bypassed_sessions, r.other_policy_sessions] for r in out} == dict(expected)
+
+
+def test_pseudonyms_are_keyed_and_only_the_owner_can_undo_them(spark, sf0001):
+    table = tables.canonical_all(spark, sf0001)
+    copy = privacy.pseudonymize_logs(table, "made-up key")
+    owners = {(r.kind, r.pseudonym): r.value for r in privacy.pseudonym_owners(table, "made-up key").collect()}
+    back = lambda r: tuple(owners[privacy.NAMED_COLUMNS[c], r[c]] if c in privacy.NAMED_COLUMNS and r[c] else r[c] for c in copy.columns)
+    plain = lambda r: tuple(r[c].upper() if c in privacy.NAMED_COLUMNS and r[c] else r[c] for c in copy.columns)
+    assert Counter(map(back, copy.collect())) == Counter(map(plain, table.collect()))
+    row = copy.where("srcname IS NOT NULL").first()
+    assert row.srcname == hmac.new(b"made-up key", f"user:{owners['user', row.srcname]}".encode(), hashlib.sha256).hexdigest()
+    assert not {r.srcname for r in privacy.pseudonymize_logs(table, "another").where("srcname IS NOT NULL").collect()} & {p for _, p in owners}

@@ -76,3 +76,30 @@ def device_at_address(logs: DataFrame) -> DataFrame:
     found = answered.select("asked.source", "ts", "srcip", "asked.srcname", F.col("last.device").alias("device"), F.col("last.seen_at").alias("seen_at"))
     nowhere = rows.where("ts IS NULL OR srcip IS NULL").select("*", F.lit(None).cast("string").alias("device"), F.lit(None).cast("timestamp_ntz").alias("seen_at"))
     return found.union(nowhere)
+
+
+def bypassed_blocks(logs: DataFrame, minutes: int = 60, gateway_prefix: str = "GW-") -> DataFrame:
+    """Per policy and app, how many denied sessions were followed by one of the same user and app that got through.
+
+    It must begin later, at most `minutes` after. Gateways are left out, as
+    someone else may have got through there. Equal sessions are counted
+    together first, and time is cut into spans of that length: a denied session
+    looks into its own span and the next, so a very busy user is split over them.
+    """
+    span = minutes * 60_000_000
+    known = logs.where("srcname IS NOT NULL AND app IS NOT NULL AND ts IS NOT NULL").where(~F.upper("srcname").startswith(gateway_prefix.upper()))
+    denied = F.coalesce(F.col("action") == "deny", F.lit(False)).alias("denied")
+    moments = known.select(F.upper("srcname").alias("user"), "app", micros_since_epoch(F.col("ts")).alias("at"), "policyname", denied)
+    moments = moments.groupBy("user", "app", "at", "policyname", "denied").agg(F.count(F.lit(1)).alias("n"))
+    own = F.floor(F.col("at") / F.lit(span))
+    placed = moments.withColumn("span", F.explode(F.when(F.col("denied"), F.array(own)).otherwise(F.array(own, own - 1))))
+    after = Window.partitionBy("user", "app", "span").orderBy("at").rangeBetween(1, span)
+    # A policy's name, with '' for none, so that none compares as a name of its own.
+    policy = F.coalesce(F.concat(F.lit("="), "policyname"), F.lit(""))
+    through = F.when(~F.col("denied"), policy)
+    looked = placed.withColumns({"least": F.min(through).over(after), "most": F.max(through).over(after)}).where("denied")
+    bypassed = F.col("least").isNotNull()
+    elsewhere = bypassed & ((F.col("least") != policy) | (F.col("most") != policy))
+    total = lambda when: F.sum(F.when(when, F.col("n")).otherwise(0))
+    counts = looked.groupBy("policyname", "app").agg(F.sum("n").alias("denied_sessions"), total(bypassed).alias("bypassed_sessions"), total(elsewhere).alias("other_policy_sessions"))
+    return counts.withColumn("bypassed_share", F.col("bypassed_sessions") / F.col("denied_sessions"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens import tables, workspace
-from trafficlens.operators import conversations, patterns, people, responses
+from trafficlens.operators import conversations, patterns, people, privacy, responses
 from trafficlens.sources import csv_exports
 
 
@@ -55,3 +57,24 @@ def export_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each export column, with the counts of values behind it."""
     kinds = csv_exports.column_kinds(tables.read_table(spark, data_dir, "log_files"))
     return kinds.withColumnRenamed("missing_values", "null_values")
+
+
+def bypassed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per policy and app, how often a denied user got through within the hour."""
+    return people.bypassed_blocks(tables.canonical_traffic(spark, data_dir))
+
+
+def pseudonymized_logs(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Both log tables with pseudonyms, as written for an outsider.
+
+    The way back from each pseudonym goes to a folder of its own, together with
+    the key; without a given key a new one is drawn.
+    """
+    key = key or secrets.token_hex(32)
+    logs = tables.canonical_all(spark, data_dir)
+    owners = workspace.fresh_folder(spark, "pseudonym_owners")
+    privacy.pseudonym_owners(logs, key).write.parquet(f"{owners}/values")
+    spark.createDataFrame([(key,)], "key string").write.parquet(f"{owners}/key")
+    copy = workspace.fresh_folder(spark, "pseudonymized_logs")
+    privacy.pseudonymize_logs(logs, key).write.parquet(copy)
+    return spark.read.parquet(copy)
