@@ -19,8 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trafficlens.llm.storage import stored
+
 ORDERS = (3, 4, 5)
 DIMENSIONS = 1 << 22
+SLICE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -62,13 +65,12 @@ def fit(rows: Iterable[np.ndarray], toxic: Iterable[int], *, min_z: float = 4.0,
     counts = np.zeros((2, DIMENSIONS), dtype=np.int32)
     for grams, label in zip(rows, toxic, strict=True):
         counts[int(label), grams] += 1
-    seen = np.flatnonzero(counts.any(axis=0))
-    in_clean, in_toxic = counts[:, seen]
-    share = (in_clean + in_toxic) / len(toxic)
-    error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
-    telling = np.abs(in_toxic / n_toxic - in_clean / n_clean) > min_z * error
-    grams = seen[telling]
-    ratio = np.log((in_toxic[telling] + 1) / (n_toxic + 2)) - np.log((in_clean[telling] + 1) / (n_clean + 2))
+    # In slices, as the driver holds the sampled texts' n-grams at the same time.
+    telling = [start + _telling(*counts[:, start : start + SLICE], n_clean, n_toxic, min_z) for start in range(0, DIMENSIONS, SLICE)]
+    grams = np.concatenate(telling)
+    in_clean, in_toxic = counts[:, grams]
+    ratio = np.log((in_toxic + 1) / (n_toxic + 2)) - np.log((in_clean + 1) / (n_clean + 2))
+    del counts
 
     place = np.full(DIMENSIONS, -1, dtype=np.int32)
     place[grams] = np.arange(len(grams))
@@ -85,6 +87,15 @@ def fit(rows: Iterable[np.ndarray], toxic: Iterable[int], *, min_z: float = 4.0,
     return ToxicityModel(grams.astype(np.uint32), ratio * found[:-1], float(found[-1]))
 
 
+def _telling(in_clean: np.ndarray, in_toxic: np.ndarray, n_clean: float, n_toxic: float, min_z: float) -> np.ndarray:
+    """Places of the n-grams whose shares in the two classes differ by more than `min_z` standard errors."""
+    seen = np.flatnonzero(in_clean + in_toxic)
+    in_clean, in_toxic = in_clean[seen], in_toxic[seen]
+    share = (in_clean + in_toxic) / (n_clean + n_toxic)
+    error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
+    return seen[np.abs(in_toxic / n_toxic - in_clean / n_clean) > min_z * error]
+
+
 def _sigmoid(margin):
     return 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
 
@@ -105,10 +116,12 @@ def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # The sample is at most max_toxic + max_clean ids, so it can go to every executor.
-    rows = texts.join(F.broadcast(sample), "id").select("toxic", distinct_grams("text").alias("grams")).collect()
+    found = stored(texts.join(F.broadcast(sample), "id").select("toxic", distinct_grams("text").alias("grams")), "labelled-texts")
+    # Fetched in parts: collecting all at once would hold them in the driver several times over.
+    rows = [(np.frombuffer(r.grams, np.uint32), r.toxic) for r in found.toLocalIterator()]
     if not rows:
         return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), 0.0)
-    return fit((np.frombuffer(r.grams, np.uint32) for r in rows), (r.toxic for r in rows))
+    return fit((grams for grams, _ in rows), (toxic for _, toxic in rows))
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
