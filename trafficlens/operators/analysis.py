@@ -169,6 +169,27 @@ def detect_anomalies(
     return scored.where(F.abs(F.col("zscore")) >= z_threshold).select("key", "log_date", "value", "baseline", "zscore")
 
 
+def daily_measures(logs: DataFrame, by: list[Column | str], weight: Column | None = None, start: int = 9, end: int = 17) -> DataFrame:
+    """Per `by` and day: row count and the parts of the four insight measures, all of which add up over rows.
+
+    `weight` says for how many equal rows each row stands; one if not given.
+    """
+    weight = F.lit(1) if weight is None else weight
+    work = in_working_hours(start, end)
+    nb = is_non_business()
+    not_denied = F.coalesce(F.col("action") != "deny", F.lit(True))
+    rows = lambda test: F.sum(F.when(test, weight).otherwise(0))
+    time = F.col("duration_ms") * weight
+    return logs.groupBy(*by, "log_date").agg(
+        F.sum(weight).alias("rows"),
+        rows(is_social() & work & not_denied).alias("violations"),
+        rows(F.col("apprisk") == "elevated").alias("risky"),
+        F.sum(F.when(work, time)).alias("work_ms"),
+        F.sum(F.when(work & nb, time)).alias("work_nb_ms"),
+        F.sum(F.when(nb, time)).alias("nb_ms"),
+    )
+
+
 def scope_measures(logs: DataFrame, scope: str = "srcname", start: int = 9, end: int = 17) -> DataFrame:
     """Per non-NULL scope: row count and the four insight measures.
 
@@ -176,21 +197,11 @@ def scope_measures(logs: DataFrame, scope: str = "srcname", start: int = 9, end:
     over its days and gives the worst day for the time-waste measure, then per
     scope.
     """
-    work = in_working_hours(start, end)
-    nb = is_non_business()
-    not_denied = F.coalesce(F.col("action") != "deny", F.lit(True))
-    per_day = (
-        logs.where(F.col(scope).isNotNull())
-        .groupBy(scope, "log_date")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(is_social() & work & not_denied).alias("violations"),
-            F.count_if(F.coalesce(F.col("apprisk") == "elevated", F.lit(False))).alias("risky"),
-            F.sum(F.when(work, F.col("duration_ms"))).alias("work_ms"),
-            F.sum(F.when(work & nb, F.col("duration_ms"))).alias("work_nb_ms"),
-            F.sum(F.when(nb, F.col("duration_ms"))).alias("nb_ms"),
-        )
-    )
+    return measures_of_days(daily_measures(logs.where(F.col(scope).isNotNull()), [scope], start=start, end=end), scope)
+
+
+def measures_of_days(per_day: DataFrame, scope: str) -> DataFrame:
+    """The insight measures of each scope from its daily measures, one row per scope and day."""
     agg = per_day.groupBy(scope).agg(
         F.sum("rows").alias("rows"),
         F.sum("violations").cast("double").alias("policy_violations"),
@@ -231,9 +242,13 @@ def derive_insights(
     1.2 times the threshold and `medium` from 1.1; confidence follows the
     scope's row count (50 and 20).
     """
+    return fired_rules(scope_measures(logs, scope), thresholds)
+
+
+def fired_rules(measures: DataFrame, thresholds: dict[str, float] | None = None) -> DataFrame:
+    """The findings, as `derive_insights` returns them, behind the measures of each scope."""
     limits = {c: t for c, t, _ in INSIGHT_RULES}
     limits.update(thresholds or {})
-    wide = scope_measures(logs, scope)
     items = F.array(
         *[
             F.struct(
@@ -245,7 +260,7 @@ def derive_insights(
             for i, c in enumerate(limits)
         ]
     )
-    long = wide.select("scope", "rows", F.inline(items))
+    long = measures.select("scope", "rows", F.inline(items))
     fired = long.where(F.col("measure") >= F.col("threshold"))
     return fired.select(
         "scope",

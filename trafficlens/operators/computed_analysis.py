@@ -74,13 +74,8 @@ def _finding_description(category: Column, measure: Column, threshold: Column) -
     return expr
 
 
-def computed_analyses(logs: DataFrame, scope: str = "srcname", generated_at: str | None = None) -> DataFrame:
-    """One row per non-NULL scope: (scope, analysis) with `analysis` in the stored-answer layout."""
-    logs = logs.where(F.col(scope).isNotNull())
-    stats = usage.summarize_statistics(logs, by=scope, with_completeness=True)
-    insights = analysis.derive_insights(logs, scope=scope)
-    trends = analysis.detect_trends(logs, scope=scope)
-
+def findings_and_actions(insights: DataFrame) -> DataFrame:
+    """Per scope with findings: `insights` and `recommendations`, lists in the stored-answer layout and the rules' order."""
     order = F.array_position(F.array(*[F.lit(c) for c, _, _ in INSIGHT_RULES]), F.col("category"))
     effort = F.create_map(*[x for c, (e, _) in ACTION_DETAILS.items() for x in (F.lit(c), F.lit(e))])
     measures = F.create_map(*[x for c, (_, m) in ACTION_DETAILS.items() for x in (F.lit(c), F.array(*map(F.lit, m)))])
@@ -111,10 +106,20 @@ def computed_analyses(logs: DataFrame, scope: str = "srcname", generated_at: str
             ).alias("item"),
         ).alias("y"),
     )
-    finding_items = findings.groupBy("scope").agg(
+    return findings.groupBy("scope").agg(
         _ordered_items(F.collect_list("x")).alias("insights"), _ordered_items(F.collect_list("y")).alias("recommendations")
     )
 
+
+def computed_analyses(logs: DataFrame, scope: str = "srcname", generated_at: str | None = None) -> DataFrame:
+    """One row per non-NULL scope: (scope, analysis) with `analysis` in the stored-answer layout."""
+    logs = logs.where(F.col(scope).isNotNull())
+    stats = usage.summarize_statistics(logs, by=scope, with_completeness=True)
+    insights = analysis.derive_insights(logs, scope=scope)
+    trends = analysis.detect_trends(logs, scope=scope)
+
+    finding_items = findings_and_actions(insights)
+
     strength = Window.partitionBy("scope").orderBy(F.abs(F.col("magnitude")).desc_nulls_last(), F.col("key").asc_nulls_last())
     trend_items = trends.withColumn("_r", F.row_number().over(strength)).select(
         "scope",

@@ -36,6 +36,11 @@ def active_time_by_user(logs: DataFrame) -> DataFrame:
     return fresh.groupBy("user", "day").agg(active.alias("active_seconds")).select("user", F.date_add(F.lit(EPOCH).cast("date"), F.col("day").cast("int")).alias("log_date"), "active_seconds")
 
 
+def device_owners(counts: DataFrame) -> DataFrame:
+    """(_device, _owner): the name on most rows of each device, from row counts `n` by _device and _name; ties go to the first name."""
+    return counts.groupBy("_device").agg(F.min_by("_name", F.struct(-F.col("n"), F.col("_name"))).alias("_owner"))
+
+
 def resolve_users(logs: DataFrame, spread: int = 32) -> DataFrame:
     """Every row with `user` and `user_from`: the name in upper case, or the most frequent one of the row's device.
 
@@ -45,7 +50,7 @@ def resolve_users(logs: DataFrame, spread: int = 32) -> DataFrame:
     device = F.upper("mastersrcmac")
     named = logs.where("srcname IS NOT NULL")
     counts = named.where("mastersrcmac IS NOT NULL").groupBy(device.alias("_device"), F.upper("srcname").alias("_name")).agg(F.count(F.lit(1)).alias("n"))
-    owners = counts.groupBy("_device").agg(F.min_by("_name", F.struct(-F.col("n"), F.col("_name"))).alias("_owner"))
+    owners = device_owners(counts)
     owners = owners.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     part = F.pmod(F.xxhash64("ts", "srcip", "dstip", "srcport", "bytes_received"), F.lit(spread)).cast("int")
     unnamed = logs.where("srcname IS NULL").withColumns({"_device": device, "_part": part}).join(owners, ["_device", "_part"], "left")

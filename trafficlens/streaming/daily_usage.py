@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trafficlens.operators.normalize import normalize_traffic
+from trafficlens.operators.normalize import normalize_traffic, quarantine_reason
 from trafficlens.schema import LOADER_NAMES
 from trafficlens.sources.csv_exports import parse_exports, with_log_date
 from trafficlens.sources.versions import current_days, new_version_path, replace_days
@@ -25,21 +25,40 @@ def count_new_files(files: DataFrame, table_path: str) -> None:
     Files with unknown columns are rejected whole and listed; records without a
     valid timestamp are left out.
     """
-    spark = files.sparkSession
-    rows, rejected = parse_exports(files)
-    in_file = with_log_date(rows).where("log_date IS NOT NULL").groupBy("source_file", "log_date", *LOADER_NAMES).agg(F.count(F.lit(1)).alias("copies"))
+    if days := merge_records(*parse_exports(files), table_path):
+        replace_days(usage_of_records(current_days(files.sparkSession, f"{table_path}/records", days)), f"{table_path}/usage")
+
+
+def merge_records(rows: DataFrame, rejected: DataFrame, table_path: str) -> list[str]:
+    """Merge the rows of new files into the stored records, list the rejected files, and return the days touched.
+
+    Rows without a valid timestamp go to a table of their own. Merging a file
+    again changes nothing.
+    """
+    spark = rows.sparkSession
+    in_file = with_log_date(rows).groupBy("source_file", "log_date", *LOADER_NAMES).agg(F.count(F.lit(1)).alias("copies"))
     # Written once: the days are needed before the records can be merged.
     arrived_path = new_version_path(f"{table_path}/arrived")
-    in_file.drop("source_file").write.parquet(arrived_path)
+    in_file.write.parquet(arrived_path)
     rejected.write.mode("append").parquet(f"{table_path}/rejected")
-    arrived = spark.read.parquet(arrived_path)
+    arrived = spark.read.schema(in_file.schema).parquet(arrived_path)
+    arrived.where("log_date IS NULL").drop("log_date").write.mode("append").parquet(f"{table_path}/undated")
+    arrived = arrived.where("log_date IS NOT NULL").drop("source_file")
     days = [r.day for r in arrived.select(F.col("log_date").cast("string").alias("day")).distinct().collect()]
-    if not days:
-        return
-    known = current_days(spark, f"{table_path}/records", days)
-    together = arrived.unionByName(known) if known else arrived
-    replace_days(together.groupBy("log_date", *LOADER_NAMES).agg(F.max("copies").alias("copies")), f"{table_path}/records")
-    replace_days(usage_of_records(current_days(spark, f"{table_path}/records", days)), f"{table_path}/usage")
+    if days:
+        known = current_days(spark, f"{table_path}/records", days)
+        together = arrived.unionByName(known) if known else arrived
+        replace_days(together.groupBy("log_date", *LOADER_NAMES).agg(F.max("copies").alias("copies")), f"{table_path}/records")
+    return days
+
+
+def undated_records(spark: SparkSession, table_path: str) -> DataFrame:
+    """The records set aside for want of a valid timestamp, with the reason (`missing` or `unparseable`) and their number.
+
+    Like the others, they count as often as in the file that holds them most often.
+    """
+    records = spark.read.parquet(f"{table_path}/undated").groupBy(*LOADER_NAMES).agg(F.max("copies").alias("copies"))
+    return records.withColumn("reason", quarantine_reason(F.col("date"), F.col("time"), F.lit(None).cast("timestamp_ntz")))
 
 
 def usage_of_records(records: DataFrame) -> DataFrame:
