@@ -7,7 +7,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens import tables, workspace
-from trafficlens.operators import conversations, patterns, people, privacy, responses
+from trafficlens.operators import app_names, conversations, patterns, people, privacy, responses
 from trafficlens.sources import csv_exports
 
 
@@ -59,6 +59,17 @@ def export_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return kinds.withColumnRenamed("missing_values", "null_values")
 
 
+def named_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that the firewall left without an app, and a tenth of the others as a test, with their likely app.
+
+    The guesses are written first: Spark then knows their size, and can split a place with very many sessions.
+    """
+    known, unnamed = app_names.split_logs(tables.canonical_traffic(spark, data_dir))
+    path = workspace.fresh_folder(spark, "app_guesses")
+    app_names.guess_apps(known, unnamed).write.parquet(path)
+    return app_names.name_sessions(unnamed, spark.read.parquet(path))
+
+
 def bypassed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per policy and app, how often a denied user got through within the hour."""
     return people.bypassed_blocks(tables.canonical_traffic(spark, data_dir))
