@@ -169,8 +169,14 @@ def detect_anomalies(
     return scored.where(F.abs(F.col("zscore")) >= z_threshold).select("key", "log_date", "value", "baseline", "zscore")
 
 
-def daily_measures(logs: DataFrame, by: list[Column | str], weight: Column | None = None, start: int = 9, end: int = 17) -> DataFrame:
-    """Per `by` and day: row count and the parts of the four insight measures, all of which add up over rows.
+#: Row count and the parts of the insight measures, which add up over rows.
+DAILY_MEASURES = ("rows", "violations", "risky", "work_ms", "work_nb_ms", "nb_ms")
+
+
+def daily_measures(
+    logs: DataFrame, by: list[Column | str], weight: Column | None = None, start: int = 9, end: int = 17, more: dict[str, Column] | None = None
+) -> DataFrame:
+    """The `DAILY_MEASURES` per `by` and day, and `more` aggregates by name.
 
     `weight` says for how many equal rows each row stands; one if not given.
     """
@@ -187,6 +193,7 @@ def daily_measures(logs: DataFrame, by: list[Column | str], weight: Column | Non
         F.sum(F.when(work, time)).alias("work_ms"),
         F.sum(F.when(work & nb, time)).alias("work_nb_ms"),
         F.sum(F.when(nb, time)).alias("nb_ms"),
+        *[column.alias(name) for name, column in (more or {}).items()],
     )
 
 

@@ -111,13 +111,42 @@ def findings_and_actions(insights: DataFrame) -> DataFrame:
     )
 
 
+def daily_totals(logs: DataFrame, scope: str = "srcname") -> DataFrame:
+    """Per non-NULL scope, app and day, everything that the scope's analysis adds up: the logs are read once."""
+    cells = sum((F.count(c) for c in ("srcname", "app", "duration_ms", "bytes_sent", "bytes_received")), F.count("ts"))
+    more = {
+        "first_ts": F.min("ts"), "last_ts": F.max("ts"), "ms": F.sum("duration_ms"), "timed": F.count("duration_ms"),
+        "bytes": F.sum(usage._total_bytes()), "filled": cells, "with_ts": F.count("ts"),
+    }
+    return analysis.daily_measures(logs.where(F.col(scope).isNotNull()), [F.col(scope).alias("scope"), "app"], more=more)
+
+
+def _statistics(days: DataFrame) -> DataFrame:
+    return days.groupBy("scope").agg(
+        F.sum("rows").alias("total_records"),
+        F.min("first_ts").alias("date_start"),
+        F.max("last_ts").alias("date_end"),
+        F.sum("ms").alias("total_duration"),
+        F.try_divide(F.sum("ms").cast("double"), F.sum("timed")).alias("average_duration"),
+        F.sum("bytes").alias("total_bytes"),
+        F.countDistinct("app").alias("unique_apps"),
+        (F.sum("filled") / (F.sum("rows") * F.lit(6.0))).alias("data_quality_score"),
+        (F.sum("with_ts") / F.sum("rows")).alias("data_completeness"),
+    )
+
+
 def computed_analyses(logs: DataFrame, scope: str = "srcname", generated_at: str | None = None) -> DataFrame:
     """One row per non-NULL scope: (scope, analysis) with `analysis` in the stored-answer layout."""
-    logs = logs.where(F.col(scope).isNotNull())
-    stats = usage.summarize_statistics(logs, by=scope, with_completeness=True)
-    insights = analysis.derive_insights(logs, scope=scope)
-    trends = analysis.detect_trends(logs, scope=scope)
+    return analyses_of_days(daily_totals(logs, scope), generated_at)
+
 
+def analyses_of_days(days: DataFrame, generated_at: str | None = None) -> DataFrame:
+    """`computed_analyses` from the daily totals, which are best written first: they are read several times."""
+    stats = _statistics(days)
+    sums = [F.sum(c).alias(c) for c in analysis.DAILY_MEASURES]
+    insights = analysis.fired_rules(analysis.measures_of_days(days.groupBy("scope", "log_date").agg(*sums), "scope"))
+    series = days.where("log_date IS NOT NULL").select("scope", "app", "log_date", F.coalesce("ms", F.lit(0)).cast("double").alias("value"))
+    trends = analysis.detect_trends(None, scope="scope", daily=series)
     finding_items = findings_and_actions(insights)
 
     strength = Window.partitionBy("scope").orderBy(F.abs(F.col("magnitude")).desc_nulls_last(), F.col("key").asc_nulls_last())

@@ -56,10 +56,15 @@ def reports_from_stored_answers(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def user_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One computed analysis and one Markdown report per user, written to a folder."""
-    logs = tables.canonical_traffic(spark, data_dir)
-    latest = logs.agg(F.date_format(F.max("ts"), "yyyy-MM-dd HH:mm:ss")).scalar()
-    analyses = computed_analysis.computed_analyses(logs)
+    """One computed analysis and one Markdown report per user, written to a folder.
+
+    The logs are read once, into daily totals that every part of the analysis shares.
+    """
+    path = workspace.fresh_folder(spark, "user_daily_totals")
+    computed_analysis.daily_totals(tables.canonical_traffic(spark, data_dir)).write.parquet(path)
+    days = spark.read.parquet(path)
+    latest = F.lit(days.agg(F.date_format(F.max("last_ts"), "yyyy-MM-dd HH:mm:ss")).first()[0])
+    analyses = computed_analysis.analyses_of_days(days)
     # The analysis becomes a VARIANT once, in its own projection, so every
     # section of the report reads that column instead of converting again.
     docs = analyses.select(

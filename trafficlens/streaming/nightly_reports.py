@@ -38,7 +38,7 @@ def measures_by_user(totals: DataFrame) -> DataFrame:
     owners = device_owners(named.groupBy(F.col("device").alias("_device"), F.col("name").alias("_name")).agg(F.sum("rows").alias("n")))
     owned = totals.join(owners, F.col("name").isNull() & (F.col("device") == F.col("_device")), "left")
     own = owned.withColumn("user", F.coalesce("name", "_owner")).where("user IS NOT NULL")
-    sums = [F.sum(c).alias(c) for c in ("rows", "violations", "risky", "work_ms", "work_nb_ms", "nb_ms")]
+    sums = [F.sum(c).alias(c) for c in analysis.DAILY_MEASURES]
     return analysis.measures_of_days(own.groupBy("user", "log_date").agg(*sums), "user")
 
 
