@@ -7,7 +7,8 @@ import random
 from collections import Counter, defaultdict
 
 from trafficlens.sources import csv_exports
-from trafficlens.streaming.daily_usage import count_new_files, daily_usage_now, rejected_files
+from trafficlens.streaming.daily_usage import count_new_files, daily_usage_now, rejected_files, start_daily_usage
+from trafficlens.streaming.ingest import arriving_files
 
 # Made-up export files: repeats within and across files, late records, a bad date, an unknown column.
 HEADER = "date,time,srcname,app,duration,sentbyte\n"
@@ -64,3 +65,30 @@ def test_replaying_files_is_counted_by_hand(spark, sf0001, scratch_dir):
     for record, n in most.items():
         sessions[record[26], record[5], record[15]] += n
     assert {(r.log_date, r.srcname, r.app): r.sessions for r in usage} == dict(sessions)
+
+
+def test_landed_files_are_counted_once_whatever_their_names(spark, scratch_dir):
+    landing, table, checkpoint = (os.path.join(scratch_dir, name) for name in ("landing", "table", "checkpoint"))
+    os.mkdir(landing)
+    files = list(FILES.items()) + [("logi [1] {a,b}* 50%20 ąę?.csv", HEADER + '2026-03-05,10:00:00,"host\n5",DNS,1,1\n'), ("empty.csv", "")]
+    for part in (files[:3], files[3:], []):
+        for name, text in part:
+            with open(os.path.join(landing, name), "w", encoding="utf-8") as f:
+                f.write(text)
+        start_daily_usage(spark, landing, table, checkpoint).awaitTermination()
+    got = [(r.log_date.day, r.app, r.sessions, r.total_duration_ms, r.total_bytes) for r in daily_usage_now(spark, table).collect()]
+    assert sorted(got, key=repr) == sorted([*EXPECTED, (5, "DNS", 1, 1000, 1)], key=repr)
+    rejected = {tuple(r) for r in rejected_files(spark, table).collect()}
+    # Spark's file streams pass over empty files.
+    assert rejected - {("empty.csv", "empty file")} == {("bad.csv", "unknown columns: vd")}
+
+
+def test_a_stream_gives_file_names_as_they_are(spark, scratch_dir):
+    landing, seen = os.path.join(scratch_dir, "landing"), []
+    os.mkdir(landing)
+    for name in ("logi ąę 1+1 50%20.csv", "plain.csv"):
+        with open(os.path.join(landing, name), "w") as f:
+            f.write("date\n")
+    stream = arriving_files(spark, landing).writeStream.foreachBatch(lambda files, _: seen.extend(r.file_name for r in files.collect()))
+    stream.option("checkpointLocation", os.path.join(scratch_dir, "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    assert sorted(seen) == ["logi ąę 1+1 50%20.csv", "plain.csv"]

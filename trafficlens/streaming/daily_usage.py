@@ -16,7 +16,7 @@ from trafficlens.operators.normalize import normalize_traffic, quarantine_reason
 from trafficlens.schema import LOADER_NAMES
 from trafficlens.sources.csv_exports import parse_exports, with_log_date
 from trafficlens.sources.versions import current_days, new_version_path, replace_days
-from trafficlens.streaming.ingest import arriving_files
+from trafficlens.streaming.ingest import arriving_paths, rows_of_arrived
 
 
 def count_new_files(files: DataFrame, table_path: str) -> None:
@@ -25,8 +25,13 @@ def count_new_files(files: DataFrame, table_path: str) -> None:
     Files with unknown columns are rejected whole and listed; records without a
     valid timestamp are left out.
     """
-    if days := merge_records(*parse_exports(files), table_path):
-        replace_days(usage_of_records(current_days(files.sparkSession, f"{table_path}/records", days)), f"{table_path}/usage")
+    count_new_rows(*parse_exports(files), table_path)
+
+
+def count_new_rows(rows: DataFrame, rejected: DataFrame, table_path: str) -> None:
+    """`count_new_files` for files that were parsed already."""
+    if days := merge_records(rows, rejected, table_path):
+        replace_days(usage_of_records(current_days(rows.sparkSession, f"{table_path}/records", days)), f"{table_path}/usage")
 
 
 def merge_records(rows: DataFrame, rejected: DataFrame, table_path: str) -> list[str]:
@@ -74,7 +79,7 @@ def usage_of_records(records: DataFrame) -> DataFrame:
 
 def start_daily_usage(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Count files as they land. A batch repeated after a failure leaves the table as it was."""
-    writer = arriving_files(spark, landing_dir).writeStream.foreachBatch(lambda files, _: count_new_files(files, table_path))
+    writer = arriving_paths(spark, landing_dir).writeStream.foreachBatch(lambda arrived, _: count_new_rows(*rows_of_arrived(arrived), table_path))
     writer = writer.option("checkpointLocation", checkpoint_dir)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 

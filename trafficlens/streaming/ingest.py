@@ -11,12 +11,14 @@ same files records the rejected ones with the reason.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.operators.normalize import normalize_traffic
-from trafficlens.sources.csv_exports import parse_exports
+from trafficlens.sources.csv_exports import parse_exports, read_logs_csv
 
 # Files may be moved in with old modification times. By default a file stream
 # skips any that are a week older than the newest; this keeps them.
@@ -29,7 +31,23 @@ def arriving_files(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.load(landing_dir)
-    return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
+    # Names come as in a URL, but with a plain "+".
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return df.select(name.alias("file_name"), F.col("value").alias("content"))
+
+
+def arriving_paths(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A stream of (path), one row per new file in the landing folder; the files themselves aren't read."""
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    return spark.readStream.format("binaryFile").schema(columns).options(**ANY_FILE_AGE).load(landing_dir).select("path")
+
+
+def rows_of_arrived(arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejected files) of a batch of `arriving_paths`; a file of any size is read by many tasks."""
+    # A name may hold characters that have a meaning in a path pattern. Spark's file
+    # streams list some files of such a batch twice, so each path is taken once.
+    paths = [re.sub(r"([\\\[\]{}*?])", r"\\\1", r.path) for r in arrived.distinct().collect()]
+    return read_logs_csv(arrived.sparkSession, paths)
 
 
 def canonical_rows(files: DataFrame, duration_unit: str = "s") -> tuple[DataFrame, DataFrame]:

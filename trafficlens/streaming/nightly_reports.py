@@ -19,15 +19,20 @@ from trafficlens.operators.people import device_owners
 from trafficlens.sources.csv_exports import parse_exports
 from trafficlens.sources.versions import current_days, latest_version, new_version_path, replace_days
 from trafficlens.streaming.daily_usage import merge_records
-from trafficlens.streaming.ingest import arriving_files
+from trafficlens.streaming.ingest import arriving_paths, rows_of_arrived
 
 FINDINGS_SCHEMA = "user string, category string, measure double, threshold double, impact string, confidence string"
 
 
 def add_new_files(files: DataFrame, table_path: str) -> None:
     """Merge files (file_name, content) into the records and renew the totals of the days they touch."""
-    if days := merge_records(*parse_exports(files), table_path):
-        records = normalize_traffic(current_days(files.sparkSession, f"{table_path}/records", days), keep=["copies"])
+    add_new_rows(*parse_exports(files), table_path)
+
+
+def add_new_rows(rows: DataFrame, rejected: DataFrame, table_path: str) -> None:
+    """`add_new_files` for files that were parsed already."""
+    if days := merge_records(rows, rejected, table_path):
+        records = normalize_traffic(current_days(rows.sparkSession, f"{table_path}/records", days), keep=["copies"])
         by = [F.upper("srcname").alias("name"), F.upper("mastersrcmac").alias("device")]
         replace_days(analysis.daily_measures(records, by, F.col("copies")), f"{table_path}/totals")
 
@@ -73,7 +78,7 @@ def run_nightly(spark: SparkSession, landing_dir: str, table_path: str, checkpoi
 
     A run that broke off is made good by the next one, whichever step it had reached.
     """
-    writer = arriving_files(spark, landing_dir).writeStream.foreachBatch(lambda files, _: add_new_files(files, table_path))
+    writer = arriving_paths(spark, landing_dir).writeStream.foreachBatch(lambda arrived, _: add_new_rows(*rows_of_arrived(arrived), table_path))
     writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
     write_findings(spark, table_path)
 
