@@ -13,8 +13,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round links every node's larger neighbours to its smallest one, then
     its smaller neighbours; the number of rounds grows with the logarithm of
-    the component size. Aggregates combine before each shuffle and a node with
-    very many neighbours is split by the join, so no component meets in one task.
+    the component size. Aggregates combine before each shuffle, but the edges of
+    one node are joined in one task: two numbers per edge, which may spill to disk.
     """
     edges = edges.select("a", "b").where("a <> b").distinct()
     before = None
