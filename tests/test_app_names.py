@@ -28,6 +28,15 @@ def test_the_closest_level_with_enough_sessions_names_the_app(spark):
     assert _guesses(spark, [], [web]) == {}
 
 
+def test_no_filter_restates_the_hash_of_the_whole_row(spark, sf0001):
+    from trafficlens import tables
+
+    for part in app_names.split_logs(tables.canonical_traffic(spark, sf0001)):
+        plan = part._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        assert any("xxhash64" in line for line in plan)
+        assert not any("Filter" in line and "xxhash64" in line for line in plan)
+
+
 def test_names_are_as_good_as_the_commonest_app_at_the_address(spark, sf001):
     from trafficlens import tables
 

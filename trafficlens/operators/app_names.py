@@ -25,7 +25,10 @@ def split_logs(logs: DataFrame, held_out_of: int = 10) -> tuple[DataFrame, DataF
     decides, so equal rows stay together and reruns agree.
     """
     held = F.col("app").isNotNull() & (F.pmod(F.xxhash64(*logs.columns), F.lit(held_out_of)) == 0)
-    return logs.where(F.col("app").isNotNull() & ~held), logs.withColumn("held_back", held).where("app IS NULL OR held_back")
+    # Taken from a list of one, the mark is a column of its own to the filters. Otherwise Spark restates a filter on
+    # the whole row for every mix of its columns with what they were made from, which fills the driver's memory.
+    marked = logs.select("*", F.explode(F.array(held)).alias("held_back"))
+    return marked.where("app IS NOT NULL AND NOT held_back").drop("held_back"), marked.where("app IS NULL OR held_back")
 
 
 def _levels() -> Column:
